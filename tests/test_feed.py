@@ -17,3 +17,10 @@ def test_feed_job_matches_sql(spark, sf001, odd, name):
     job = getattr(feed, name)
     for tables_dir in (sf001, odd):
         assert_same(job(spark, tables_dir), tables_dir, statement(name))
+
+
+def test_parse_feed_payloads_matches_sql(spark, sf001, odd):
+    from encore.plans import ingest
+
+    for tables_dir in (sf001, odd):
+        assert_same(ingest.parse_feed_payloads(spark, tables_dir), tables_dir, statement("parse_feed_payloads"))
