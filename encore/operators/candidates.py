@@ -14,9 +14,13 @@ is split in two parts, both exact:
 * All other tracks score only through genres, and tracks with the same genre
   set score alike. Tracks are grouped by genre set; within a group only the
   ``k`` smallest ids can ever be candidates, and for a listener only the
-  ``k`` best groups (by score, then smallest id) can contribute. So each
-  listener meets genre groups, never individual tracks, and keeps at most
-  ``k * k`` rows before the final top-k.
+  ``k`` best groups (by score, then smallest id) can contribute.
+* A group sharing a single genre with a listener can only be among those
+  ``k`` if it is among the ``k`` groups with the smallest ids carrying that
+  genre, since all of those score at least as well. So each genre keeps only
+  its ``k`` first groups, and groups sharing two or more genres are found
+  through an index of genre pairs. A listener meets at most ``k`` groups per
+  seed genre plus the groups sharing a pair, never individual tracks.
 """
 
 from __future__ import annotations
@@ -39,6 +43,16 @@ def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     return left.crossJoin(F.broadcast(right))
 
 
+def genre_pairs(genres):
+    """Every pair of a sorted genre list, each as one text value, first < second."""
+    return F.flatten(F.transform(
+        genres,
+        lambda first, i: F.transform(
+            F.slice(genres, i + 2, F.size(genres)), lambda second: F.concat(first, F.lit(GROUP_SEPARATOR), second)
+        ),
+    ))
+
+
 def seed_artist_ids(resolved_tracks: DataFrame, resolved_artists: DataFrame, tracks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Seed artists: resolved names plus everyone credited on a seed track."""
     credited = resolved_tracks.join(tracks.select("track_id", "artist_ids"), "track_id").select(
@@ -94,12 +108,20 @@ def generate_candidates(
         "genre_set", F.array_join("track_genres", GROUP_SEPARATOR)
     )
     group_members = top_k(grouped.select("genre_set", "track_id"), [F.col("track_id").asc()], k, ("genre_set",))
-    group_index = grouped.groupBy("genre_set").agg(
-        F.min("track_id").alias("first_track"), F.first("track_genres").alias("track_genres")
-    ).select("genre_set", "first_track", F.explode("track_genres").alias("genre"))
+    groups = grouped.groupBy("genre_set").agg(
+        F.min("track_id").alias("first_track"), F.first("track_genres").alias("group_genres")
+    )
+    by_genre = groups.select("genre_set", "first_track", F.explode("group_genres").alias("genre"))
+    first_per_genre = top_k(by_genre, [F.col("first_track").asc()], k, ("genre",))
     seed_genres = seed_sets.select(*by, F.explode("seed_genres").alias("genre"))
-    group_scores = seed_genres.join(group_index, "genre").groupBy(*by, "genre_set", "first_track").agg(
-        F.count(F.lit(1)).alias("score")
+    single = seed_genres.join(first_per_genre.select("genre", "genre_set"), "genre").select(*by, "genre_set")
+    group_pairs = groups.select("genre_set", F.explode(genre_pairs("group_genres")).alias("pair"))
+    seed_pairs = seed_sets.select(*by, F.explode(genre_pairs(F.array_sort("seed_genres"))).alias("pair"))
+    double = seed_pairs.join(group_pairs, "pair").select(*by, "genre_set")
+    met = single.unionByName(double).distinct().join(groups, "genre_set")
+    group_scores = _join_by(met, seed_sets.select(*by, "seed_genres"), by).select(
+        *by, "genre_set", "first_track",
+        F.size(F.array_intersect("group_genres", "seed_genres")).alias("score"),
     )
     best_groups = top_k(group_scores, [F.col("score").desc(), F.col("first_track").asc()], k, by)
     genre_scored = best_groups.join(group_members.select("genre_set", "track_id"), "genre_set").select(

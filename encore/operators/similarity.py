@@ -31,25 +31,30 @@ def pair_distances(
     profile: DataFrame,
     by: Sequence[str] = (),
     columns: Sequence[str] = FEATURE_COLUMNS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Distance between every candidate and every profile track of the same
-    listener; both inputs carry ``track_id`` and the feature columns."""
-    left = candidates.select(*by, F.col("track_id").alias("candidate_id"), *[F.col(c).alias(f"c_{c}") for c in columns])
+    listener; both inputs carry ``track_id`` and the feature columns.
+    ``carry`` names candidate columns to keep on each pair."""
+    left = candidates.select(
+        *by, F.col("track_id").alias("candidate_id"), *carry, *[F.col(c).alias(f"c_{c}") for c in columns]
+    )
     right = profile.select(*by, F.col("track_id").alias("profile_id"), *[F.col(c).alias(f"p_{c}") for c in columns])
     if by:
         pairs = left.join(right, list(by))
     else:
         pairs = left.crossJoin(right)
     distance = euclidean_distance([f"c_{c}" for c in columns], [f"p_{c}" for c in columns])
-    return pairs.select(*by, "candidate_id", "profile_id", distance.alias("distance"))
+    return pairs.select(*by, "candidate_id", *carry, "profile_id", distance.alias("distance"))
 
 
-def mean_distance(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per candidate, the mean distance and how many profile tracks it spans."""
-    return pairs.groupBy(*by, "candidate_id").agg(
+def mean_distance(pairs: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Per candidate, the mean distance and how many profile tracks it spans.
+    ``carry`` names per-candidate columns of the pairs to keep."""
+    return pairs.groupBy(*by, "candidate_id", *carry).agg(
         F.count(F.lit(1)).cast("int").alias("profile_size"),
         F.avg("distance").alias("average_distance"),
-    ).select(*by, F.col("candidate_id").alias("track_id"), "profile_size", "average_distance")
+    ).select(*by, F.col("candidate_id").alias("track_id"), *carry, "profile_size", "average_distance")
 
 
 def rank_by_distance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

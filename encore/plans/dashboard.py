@@ -76,7 +76,7 @@ def listening_report(
     it is computed from the tables and stored first."""
     history = tables.listening_history(spark, tables_dir)
     if ranking_root is None:
-        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking(), None, "ranked_recommendations_global")
+        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
     stored = rankings.read_ranking(spark, ranking_root, GLOBAL_RANKING)
     parts = dashboard_tables(history, stored, as_of)
     frames = [

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,45 +50,62 @@ class Recommender:
             by=tuple(by),
         )
 
+    # Each step is built once per recommender and shared by the steps after
+    # it, so one plan holds each subtree once and Spark reuses its exchanges.
+
+    @cached_property
     def seed_tracks(self) -> DataFrame:
         return count_top(self.history, ["track_name"], N_SEEDS, self.by)
 
+    @cached_property
     def seed_artists(self) -> DataFrame:
         return count_top(self.history, ["artist_name"], N_SEEDS, self.by)
 
+    @cached_property
     def resolved_tracks(self) -> DataFrame:
-        return catalog.resolve_by_name(self.seed_tracks(), self.tracks, "track_name", "track_id", self.by)
+        return catalog.resolve_by_name(self.seed_tracks, self.tracks, "track_name", "track_id", self.by)
 
+    @cached_property
     def resolved_artists(self) -> DataFrame:
-        return catalog.resolve_by_name(self.seed_artists(), self.artists, "artist_name", "artist_id", self.by)
+        return catalog.resolve_by_name(self.seed_artists, self.artists, "artist_name", "artist_id", self.by)
 
+    @cached_property
     def candidates(self) -> DataFrame:
         return candidate_ops.generate_candidates(
-            self.resolved_tracks(), self.resolved_artists(), self.tracks, self.artists, self.by, N_CANDIDATES
+            self.resolved_tracks, self.resolved_artists, self.tracks, self.artists, self.by, N_CANDIDATES
         )
 
+    @cached_property
     def profile(self) -> DataFrame:
         return similarity.profile_tracks(self.history, N_PROFILE, self.by)
 
+    @cached_property
     def credits(self) -> DataFrame:
         return catalog.track_credits(self.tracks, self.artists)
 
+    @cached_property
     def candidate_features(self) -> DataFrame:
-        cands = self.candidates().select(*self.by, "track_id")
-        return cands.join(self.features, "track_id").join(self.credits(), "track_id").select(
+        cands = self.candidates.select(*self.by, "track_id")
+        return cands.join(self.features, "track_id").join(self.credits, "track_id").select(
             *self.by, "track_id", "track_name", "artist_name", *schemas.FEATURE_COLUMNS
         )
 
+    @cached_property
+    def _pairs_with_names(self) -> DataFrame:
+        profile = self.profile.select(*self.by, "track_id").join(self.features, "track_id")
+        return similarity.pair_distances(self.candidate_features, profile, self.by, carry=("track_name", "artist_name"))
+
+    @cached_property
     def pair_distances(self) -> DataFrame:
-        profile = self.profile().select(*self.by, "track_id").join(self.features, "track_id")
-        return similarity.pair_distances(self.candidate_features(), profile, self.by)
+        return self._pairs_with_names.select(*self.by, "candidate_id", "profile_id", "distance")
 
+    @cached_property
     def mean_distance(self) -> DataFrame:
-        return similarity.mean_distance(self.pair_distances(), self.by)
+        return similarity.mean_distance(self.pair_distances, self.by)
 
+    @cached_property
     def ranking(self) -> DataFrame:
-        names = self.candidate_features().select(*self.by, "track_id", "track_name", "artist_name")
-        scored = self.mean_distance().join(names, [*self.by, "track_id"])
+        scored = similarity.mean_distance(self._pairs_with_names, self.by, carry=("track_name", "artist_name"))
         ranked = similarity.rank_by_distance(scored, self.by)
         return ranked.select(*self.by, "rank", "track_id", "track_name", "artist_name", "average_distance")
 
@@ -99,47 +117,47 @@ def track_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog track with its credited artist names in credit order."""
-    return Recommender.from_tables(spark, tables_dir).credits()
+    return Recommender.from_tables(spark, tables_dir).credits
 
 
 def seed_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listener, the 5 most played titles (namesakes merge)."""
-    return Recommender.from_tables(spark, tables_dir).seed_tracks()
+    return Recommender.from_tables(spark, tables_dir).seed_tracks
 
 
 def seed_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listener, the 5 artist names with most plays."""
-    return Recommender.from_tables(spark, tables_dir).seed_artists()
+    return Recommender.from_tables(spark, tables_dir).seed_artists
 
 
 def resolve_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Recommender.from_tables(spark, tables_dir).resolved_tracks()
+    return Recommender.from_tables(spark, tables_dir).resolved_tracks
 
 
 def resolve_artist_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Recommender.from_tables(spark, tables_dir).resolved_artists()
+    return Recommender.from_tables(spark, tables_dir).resolved_artists
 
 
 def generate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listener, up to 50 related catalog tracks with their tag score."""
-    return Recommender.from_tables(spark, tables_dir).candidates()
+    return Recommender.from_tables(spark, tables_dir).candidates
 
 
 def profile_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listener, the 50 most played track ids."""
-    return Recommender.from_tables(spark, tables_dir).profile()
+    return Recommender.from_tables(spark, tables_dir).profile
 
 
 def candidate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Recommender.from_tables(spark, tables_dir).candidate_features()
+    return Recommender.from_tables(spark, tables_dir).candidate_features
 
 
 def pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Recommender.from_tables(spark, tables_dir).pair_distances()
+    return Recommender.from_tables(spark, tables_dir).pair_distances
 
 
 def mean_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Recommender.from_tables(spark, tables_dir).mean_distance()
+    return Recommender.from_tables(spark, tables_dir).mean_distance
 
 
 def _store(spark: SparkSession, ranking: DataFrame, ranking_root: str | None, name: str) -> tuple[str, str]:
@@ -150,7 +168,7 @@ def _store(spark: SparkSession, ranking: DataFrame, ranking_root: str | None, na
 def recommend(spark: SparkSession, tables_dir: str, ranking_root: str | None = None) -> DataFrame:
     """Rank candidates for every listener and store the ranking as a new
     version under ``ranking_root``; returns the stored rows."""
-    _, path = _store(spark, Recommender.from_tables(spark, tables_dir).ranking(), ranking_root, "ranked_recommendations")
+    _, path = _store(spark, Recommender.from_tables(spark, tables_dir).ranking, ranking_root, "ranked_recommendations")
     return spark.read.schema(schemas.RANKING).parquet(path)
 
 
@@ -159,7 +177,7 @@ GLOBAL_RANKING = T.StructType([f for f in schemas.RANKING.fields if f.name != "u
 
 def recommend_global(spark: SparkSession, tables_dir: str, ranking_root: str | None = None) -> DataFrame:
     """The recommender for one listener whose plays are the whole table."""
-    ranking = Recommender.from_tables(spark, tables_dir, by=()).ranking()
+    ranking = Recommender.from_tables(spark, tables_dir, by=()).ranking
     _, path = _store(spark, ranking, ranking_root, "ranked_recommendations_global")
     return spark.read.schema(GLOBAL_RANKING).parquet(path)
 
@@ -192,7 +210,7 @@ def read_recommendations(spark: SparkSession, tables_dir: str, ranking_root: str
     """
     if ranking_root is None:
         ranking_root, _ = _store(
-            spark, Recommender.from_tables(spark, tables_dir).ranking(), None, "ranked_recommendations"
+            spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations"
         )
     stored = rankings.read_ranking(spark, ranking_root, schemas.RANKING)
     return display_ranking(stored)

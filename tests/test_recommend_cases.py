@@ -73,15 +73,14 @@ def _brute_force(tracks, artist_genres, seeds, k):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_candidates_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,k", [(1, 4), (2, 3), (3, 2), (4, 5), (5, 1)])
+def test_candidates_match_brute_force(spark, seed, k):
     rng = random.Random(seed)
-    genres = [f"g{i}" for i in range(5)]
-    artist_ids = [f"a{i:02d}" for i in range(12)]
-    artist_genres = {a: rng.sample(genres, rng.randint(0, 2)) for a in artist_ids[:10]}
-    tracks = {f"t{i:03d}": rng.sample(artist_ids, rng.randint(1, 2)) for i in range(60)}
-    seeds = {u: rng.sample(artist_ids, rng.randint(1, 3)) for u in range(1, 6)}
-    k = 4
+    genres = [f"g{i}" for i in range(8)]
+    artist_ids = [f"a{i:02d}" for i in range(30)]
+    artist_genres = {a: rng.sample(genres, rng.randint(0, 3)) for a in artist_ids[:26]}
+    tracks = {f"t{i:03d}": rng.sample(artist_ids, rng.randint(1, 2)) for i in range(150)}
+    seeds = {u: rng.sample(artist_ids, rng.randint(1, 3)) for u in range(1, 9)}
 
     tracks_df = spark.createDataFrame([(t, t, ids, 1) for t, ids in tracks.items()], schemas.TRACKS)
     artists_df = spark.createDataFrame([(a, a, g) for a, g in artist_genres.items()], schemas.ARTISTS)
