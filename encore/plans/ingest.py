@@ -70,8 +70,13 @@ def load_items(
     rejected_path = os.path.join(quarantine, "items", f"batch={batch_id}")
 
     history_io.init_history(spark, history_path)
-    if not is_committed(spark, added_path):
-        feed_ops.rejected_items(items).write.mode("overwrite").parquet(rejected_path)
+    invalid = None
+    resumed = is_committed(spark, added_path)
+    if not resumed:
+        counted = Observation(f"rejected-{batch_id}")
+        rejected_rows = feed_ops.rejected_items(items).observe(counted, F.count(F.lit(1)).alias("rows"))
+        rejected_rows.write.mode("overwrite").parquet(rejected_path)
+        invalid = int(counted.get.get("rows", 0))
         stored = history_io.read_history(spark, history_path)
         plays = feed_ops.valid_plays(items)
         to_add = feed_ops.flatten_plays(incremental.plays_to_add(plays, stored, late, per_poll), artists)
@@ -79,14 +84,16 @@ def load_items(
 
     staged = spark.read.schema(schemas.HISTORY).parquet(added_path)
     observed = Observation(f"load-{batch_id}")
-    fresh = incremental.not_stored(staged, history_io.read_history(spark, history_path))
+    # Rows staged by this call were checked against the history just now; a
+    # resumed batch may already be partly appended, so it is checked again.
+    fresh = incremental.not_stored(staged, history_io.read_history(spark, history_path)) if resumed else staged
     history_io.append_history(fresh.observe(observed, F.count(F.lit(1)).alias("rows")), history_path)
     rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path)
     return LoadResult(
         added=staged,
         rows_added=int(observed.get.get("rows", 0)),
         rejected_items=rejected,
-        invalid_items=rejected.count(),
+        invalid_items=rejected.count() if invalid is None else invalid,
         staging_path=stage,
     )
 
