@@ -7,7 +7,7 @@ instants are handled as epoch seconds, zone offsets come from
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -98,7 +98,3 @@ def timestamp_literal(moment: datetime) -> Column:
     utc = as_utc(moment)
     micros = int((utc - datetime(1970, 1, 1, tzinfo=timezone.utc)) / timedelta(microseconds=1))
     return F.timestamp_micros(F.lit(micros))
-
-
-def date_literal(day: date) -> Column:
-    return F.lit(day)

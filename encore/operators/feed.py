@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore import schemas
 from encore.functions.text import join_genres
 from encore.functions.time import local_wall_text, parse_played_at, utc_date
 from encore.functions.units import ms_to_seconds
@@ -113,7 +112,3 @@ def flatten_plays(plays: DataFrame, artists: DataFrame, zone: str = "US/Eastern"
         local_wall_text("played_at", zone).alias("played_at_local"),
         "play_date",
     )
-
-
-def empty_items(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.FEED_ITEMS)
