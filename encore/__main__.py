@@ -40,7 +40,7 @@ JOBS = {
             "pair_distances", "mean_distance", "recommend", "recommend_global", "read_recommendations",
         ]),
         (ingest, ["parse_feed_payloads"]),
-        (dashboard, ["listening_report"]),
+        (dashboard, ["listening_report", "listening_report_by_listener"]),
     )
     for name in names
 }

@@ -10,6 +10,7 @@ exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from encore.functions.units import seconds_to_hms
 from encore.operators import ranking, reports
-from encore.plans.recommend import GLOBAL_RANKING, Recommender, _store
+from encore import schemas
+from encore.plans.recommend import GLOBAL_RANKING, LISTENER, Recommender, _store
 from encore.plans.reports import YEAR_END_AS_OF
 from encore.sources import rankings, tables
 
@@ -35,50 +37,44 @@ TABS = {
 }
 
 
-def dashboard_tables(history: DataFrame, ranking_rows: DataFrame | None, as_of: datetime) -> dict[str, DataFrame]:
-    """The report tables of the single-listener dashboard, by name.
+def dashboard_tables(
+    history: DataFrame, ranking_rows: DataFrame | None, as_of: datetime, by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The report tables of the dashboard, by name; per listener with
+    ``by=("user_id",)``.
 
-    ``ranking_rows`` is the stored global ranking; without it the
-    recommendations table is omitted.
+    ``ranking_rows`` is the stored ranking (global, or per listener when
+    ``by`` is given); without it the recommendations table is omitted.
     """
-    recent = ranking.recent_plays(history, 100)
+    recent = ranking.recent_plays(history, 100, by)
     window = reports.trailing_window(history, as_of)
-    recent_slice = recent.select("rank", "user_id", "played_at", "track_name", "artist_name", "genres", "duration_seconds", "played_at_local")
+    recent_slice = recent.select(
+        *[c for c in ("rank", "user_id") if c not in by], *by,
+        "played_at", "track_name", "artist_name", "genres", "duration_seconds", "played_at_local",
+    )
     out = {
         "recent_plays": recent_slice.select(
-            "rank", "track_name", "artist_name", "genres",
+            *by, "rank", "track_name", "artist_name", "genres",
             F.col("played_at_local").alias("Played At"),
             seconds_to_hms("duration_seconds").alias("total_time_hms"),
         ),
-        "recent_top_artists": reports.count_top(recent_slice.where(F.col("artist_name").isNotNull()), ["artist_name"], 5, (), "streams"),
-        "recent_top_genres": reports.count_top(recent_slice, ["genres"], 5, (), "streams"),
+        "recent_top_artists": reports.count_top(recent_slice.where(F.col("artist_name").isNotNull()), ["artist_name"], 5, by, "streams"),
+        "recent_top_genres": reports.count_top(recent_slice, ["genres"], 5, by, "streams"),
         "recent_top_songs": reports.top_songs(
-            recent_slice.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()), 5
+            recent_slice.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()), 5, by
         ).drop("total_time"),
-        "top_songs_30d": reports.top_songs(window, 5),
-        "top_artists_30d": reports.top_artists(window, 5),
-        "top_genres_30d": reports.top_genres(window, 5),
-        "top_artists": reports.top_artists(history, 25),
-        "top_songs": reports.top_songs(history, 50),
+        "top_songs_30d": reports.top_songs(window, 5, by),
+        "top_artists_30d": reports.top_artists(window, 5, by),
+        "top_genres_30d": reports.top_genres(window, 5, by),
+        "top_artists": reports.top_artists(history, 25, by),
+        "top_songs": reports.top_songs(history, 50, by),
     }
     if ranking_rows is not None:
-        out["recommendations"] = ranking_rows.select(
-            "rank", F.col("track_name"), F.col("artist_name"), "average_distance"
-        )
+        out["recommendations"] = ranking_rows.select(*by, "rank", "track_name", "artist_name", "average_distance")
     return {name: reports.label_report(frame) for name, frame in out.items()}
 
 
-def listening_report(
-    spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF, ranking_root: str | None = None
-) -> DataFrame:
-    """All dashboard tables as one long table with ``tab`` and ``report``
-    columns. The global ranking is read from ``ranking_root``; without one
-    it is computed from the tables and stored first."""
-    history = tables.listening_history(spark, tables_dir)
-    if ranking_root is None:
-        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
-    stored = rankings.read_ranking(spark, ranking_root, GLOBAL_RANKING)
-    parts = dashboard_tables(history, stored, as_of)
+def _long_table(parts: dict[str, DataFrame]) -> DataFrame:
     frames = [
         frame.select(F.lit(TABS[name]).alias("tab"), F.lit(name).alias("report"), *[F.col(f"`{c}`") for c in frame.columns])
         for name, frame in parts.items()
@@ -87,3 +83,29 @@ def listening_report(
     for frame in frames[1:]:
         combined = combined.unionByName(frame, allowMissingColumns=True)
     return combined
+
+
+def listening_report(
+    spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF, ranking_root: str | None = None
+) -> DataFrame:
+    """All dashboard tables of the single-listener dashboard (the whole table
+    as one listener) as one long table with ``tab`` and ``report`` columns.
+    The global ranking is read from ``ranking_root``; without one it is
+    computed from the tables and stored first."""
+    history = tables.listening_history(spark, tables_dir)
+    if ranking_root is None:
+        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
+    stored = rankings.read_ranking(spark, ranking_root, GLOBAL_RANKING)
+    return _long_table(dashboard_tables(history, stored, as_of))
+
+
+def listening_report_by_listener(
+    spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF, ranking_root: str | None = None
+) -> DataFrame:
+    """Every listener's dashboard at once: the same ten tables keyed by
+    ``user_id``, with each listener's own recommendations."""
+    history = tables.listening_history(spark, tables_dir)
+    if ranking_root is None:
+        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations")
+    stored = rankings.read_ranking(spark, ranking_root, schemas.RANKING)
+    return _long_table(dashboard_tables(history, stored, as_of, LISTENER))
