@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space, as removed before a catalog lookup.
-_OUTER_SPACE = r"^\s+|\s+$"
+# White space removed from both ends before a catalog lookup: space, tab,
+# line feed, vertical tab, form feed and carriage return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def join_genres(genres: Column | str) -> Column:
@@ -25,4 +26,4 @@ def match_key(text: Column | str) -> Column:
     """Title or name as matched against the catalog: outer white space
     removed and lower-cased; inner white space and Unicode form are kept."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.lower(F.regexp_replace(text, _OUTER_SPACE, ""))
+    return F.lower(F.trim(text, F.lit(_WHITE_SPACE)))
