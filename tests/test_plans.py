@@ -2,6 +2,9 @@
 shuffle, no Python runs in a job, and per-listener results equal the global
 result on that listener's plays."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from encore.operators import reports as report_ops
@@ -9,7 +12,11 @@ from encore.plans import recommend, reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_window_filter_is_pushed_to_the_scan(spark, sf001):
