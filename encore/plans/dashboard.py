@@ -16,10 +16,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore import schemas
 from encore.functions.units import seconds_to_hms
 from encore.operators import ranking, reports
-from encore import schemas
-from encore.plans.recommend import GLOBAL_RANKING, LISTENER, Recommender, _store
+from encore.plans.recommend import GLOBAL_RANKING, LISTENER, Recommender, store_ranking
 from encore.plans.reports import YEAR_END_AS_OF
 from encore.sources import rankings, tables
 
@@ -94,7 +94,7 @@ def listening_report(
     computed from the tables and stored first."""
     history = tables.listening_history(spark, tables_dir)
     if ranking_root is None:
-        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
+        ranking_root, _ = store_ranking(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
     stored = rankings.read_ranking(spark, ranking_root, GLOBAL_RANKING)
     return _long_table(dashboard_tables(history, stored, as_of))
 
@@ -106,6 +106,6 @@ def listening_report_by_listener(
     ``user_id``, with each listener's own recommendations."""
     history = tables.listening_history(spark, tables_dir)
     if ranking_root is None:
-        ranking_root, _ = _store(spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations")
+        ranking_root, _ = store_ranking(spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations")
     stored = rankings.read_ranking(spark, ranking_root, schemas.RANKING)
     return _long_table(dashboard_tables(history, stored, as_of, LISTENER))

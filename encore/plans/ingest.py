@@ -5,11 +5,12 @@ order, drops replays (and, by default, late plays), enriches the rest and
 appends them partitioned by ``play_date``.
 
 Loads are restartable and idempotent. The rows to add are first written to
-a staging folder named after the batch; the append then re-checks them
-against the history by key. A retry of the same batch reuses the staged rows
-(a partly visible earlier append cannot raise the high-water mark and make
-the retry drop the rest), and a rerun of an already loaded batch adds
-nothing. One writer per history table is assumed.
+a staging folder named after the batch, then appended. A retry of the same
+batch reuses the staged rows and re-checks them against the history by key,
+so a partly visible earlier append neither raises the high-water mark (which
+would make the retry drop the rest) nor gets repeated. A rerun of an
+already loaded batch under a new id adds nothing. One writer per history
+table is assumed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from encore import schemas
 from encore.operators import catalog
 from encore.operators import feed as feed_ops
 from encore.operators import incremental, payloads
+from encore.session import fresh_path
 from encore.sources import history as history_io
+from encore.sources import tables
 from encore.sources.storage import is_committed
 
 
@@ -200,8 +203,5 @@ def parse_payload_table(spark: SparkSession, raw: DataFrame, quarantine_root: st
 def parse_feed_payloads(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Validate the landed poll responses, quarantine bad bodies and return
     one row per item of every accepted body."""
-    from encore.session import fresh_path
-    from encore.sources import tables
-
     root = quarantine_root or fresh_path(spark, "payload_quarantine")
     return parse_payload_table(spark, tables.feed_payloads(spark, tables_dir), root).items

@@ -160,7 +160,9 @@ def mean_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Recommender.from_tables(spark, tables_dir).mean_distance
 
 
-def _store(spark: SparkSession, ranking: DataFrame, ranking_root: str | None, name: str) -> tuple[str, str]:
+def store_ranking(spark: SparkSession, ranking: DataFrame, ranking_root: str | None, name: str) -> tuple[str, str]:
+    """Write ``ranking`` as a new version under ``ranking_root`` (a fresh
+    folder named after ``name`` when None); return the root and version."""
     root = ranking_root or fresh_path(spark, name)
     return root, rankings.write_ranking(ranking, root)
 
@@ -168,7 +170,7 @@ def _store(spark: SparkSession, ranking: DataFrame, ranking_root: str | None, na
 def recommend(spark: SparkSession, tables_dir: str, ranking_root: str | None = None) -> DataFrame:
     """Rank candidates for every listener and store the ranking as a new
     version under ``ranking_root``; returns the stored rows."""
-    _, path = _store(spark, Recommender.from_tables(spark, tables_dir).ranking, ranking_root, "ranked_recommendations")
+    _, path = store_ranking(spark, Recommender.from_tables(spark, tables_dir).ranking, ranking_root, "ranked_recommendations")
     return spark.read.schema(schemas.RANKING).parquet(path)
 
 
@@ -178,7 +180,7 @@ GLOBAL_RANKING = T.StructType([f for f in schemas.RANKING.fields if f.name != "u
 def recommend_global(spark: SparkSession, tables_dir: str, ranking_root: str | None = None) -> DataFrame:
     """The recommender for one listener whose plays are the whole table."""
     ranking = Recommender.from_tables(spark, tables_dir, by=()).ranking
-    _, path = _store(spark, ranking, ranking_root, "ranked_recommendations_global")
+    _, path = store_ranking(spark, ranking, ranking_root, "ranked_recommendations_global")
     return spark.read.schema(GLOBAL_RANKING).parquet(path)
 
 
@@ -209,7 +211,7 @@ def read_recommendations(spark: SparkSession, tables_dir: str, ranking_root: str
     into a fresh root. A root with no committed version gives no rows.
     """
     if ranking_root is None:
-        ranking_root, _ = _store(
+        ranking_root, _ = store_ranking(
             spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations"
         )
     stored = rankings.read_ranking(spark, ranking_root, schemas.RANKING)
