@@ -132,39 +132,51 @@ def parse_payloads(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def backfill_track_ids(
-    spark: SparkSession, history_path: str, tracks: DataFrame, artists: DataFrame, stage_root: str | None = None
+    spark: SparkSession,
+    history_path: str,
+    tracks: DataFrame,
+    artists: DataFrame,
+    stage_root: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Fill missing track ids (and missing artist ids) of stored plays by an
     exact match of title and first artist name against the catalog; the
-    smallest matching track id wins. Only partitions holding such plays are
-    rewritten. Returns one row per play that lacked a track id.
+    smallest matching track id wins. Returns one row per play that lacked a
+    track id.
+
+    Only partitions holding such plays are rewritten, from a staged copy of
+    their new contents. A rerun with the same ``run_id`` re-applies that
+    staged copy instead of recomputing from a half-rewritten table.
     """
-    stage = os.path.join(stage_root or _stage_root(history_path), f"backfill={uuid.uuid4().hex}")
-    stored = history_io.read_history(spark, history_path)
-    lookup = (
-        catalog.distinct_tracks(tracks)
-        .select("track_id", "track_name", F.get("artist_ids", 0).alias("_first_artist"))
-        .join(artists.select(F.col("artist_id").alias("_first_artist"), "artist_name"), "_first_artist")
-        .groupBy("track_name", "artist_name")
-        .agg(F.min(F.struct("track_id", "_first_artist")).alias("_match"))
-    )
-    legacy = stored.where(F.col("track_id").isNull())
-    matched = legacy.join(lookup, ["track_name", "artist_name"], "left")
-    updated = matched.select(
-        "user_id", "played_at",
-        F.coalesce("track_id", "_match.track_id").alias("track_id"),
-        "track_name",
-        F.coalesce("artist_id", "_match._first_artist").alias("artist_id"),
-        "artist_name", "genres", "duration_seconds", "played_at_local", "play_date",
-    )
-    dates = legacy.select("play_date").distinct()
-    untouched = stored.where(F.col("track_id").isNotNull()).join(dates, "play_date", "left_semi")
+    stage = os.path.join(stage_root or _stage_root(history_path), f"backfill={run_id or uuid.uuid4().hex}")
     partitions_path = os.path.join(stage, "partitions")
     updates_path = os.path.join(stage, "updates")
-    updated.select(*schemas.HISTORY_COLUMNS).write.mode("errorifexists").parquet(updates_path)
-    staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
-    staged_updates.unionByName(untouched.select(*schemas.HISTORY_COLUMNS)).write.mode("errorifexists").parquet(partitions_path)
+    if not is_committed(spark, partitions_path):
+        stored = history_io.read_history(spark, history_path)
+        lookup = (
+            catalog.distinct_tracks(tracks)
+            .select("track_id", "track_name", F.get("artist_ids", 0).alias("_first_artist"))
+            .join(artists.select(F.col("artist_id").alias("_first_artist"), "artist_name"), "_first_artist")
+            .groupBy("track_name", "artist_name")
+            .agg(F.min(F.struct("track_id", "_first_artist")).alias("_match"))
+        )
+        legacy = stored.where(F.col("track_id").isNull())
+        matched = legacy.join(lookup, ["track_name", "artist_name"], "left")
+        updated = matched.select(
+            "user_id", "played_at",
+            F.coalesce("track_id", "_match.track_id").alias("track_id"),
+            "track_name",
+            F.coalesce("artist_id", "_match._first_artist").alias("artist_id"),
+            "artist_name", "genres", "duration_seconds", "played_at_local", "play_date",
+        )
+        dates = legacy.select("play_date").distinct()
+        untouched = stored.where(F.col("track_id").isNotNull()).join(dates, "play_date", "left_semi")
+        updated.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(updates_path)
+        staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
+        new_partitions = staged_updates.unionByName(untouched.select(*schemas.HISTORY_COLUMNS))
+        new_partitions.write.mode("overwrite").parquet(partitions_path)
     history_io.replace_partitions(spark.read.schema(schemas.HISTORY).parquet(partitions_path), history_path)
+    staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
     return staged_updates.select("user_id", "played_at", "track_id", "artist_id")
 
 

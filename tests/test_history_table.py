@@ -48,3 +48,14 @@ def test_backfill_matches_title_and_first_artist_exactly(spark, scratch_dir):
     assert stored.count() == 6
     assert stored.where("track_id = 't7'").count() == 1
     assert stored.where("track_id IS NULL").count() == 3
+
+
+def test_backfill_rerun_with_same_id_reapplies_staged_partitions(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    history_io.append_history(spark.createDataFrame([_row(1, 1, None, "Home", None, "X")], schemas.HISTORY), path)
+    tracks = spark.createDataFrame([("t3", "Home", ["a1"], 1)], schemas.TRACKS)
+    artists = spark.createDataFrame([("a1", "X", [])], schemas.ARTISTS)
+    first = ingest.backfill_track_ids(spark, path, tracks, artists, run_id="r1")
+    again = ingest.backfill_track_ids(spark, path, tracks, artists, run_id="r1")
+    assert [r.track_id for r in first.collect()] == [r.track_id for r in again.collect()] == ["t3"]
+    assert [(r.track_id, r.artist_id) for r in history_io.read_history(spark, path).collect()] == [("t3", "a1")]
