@@ -103,6 +103,10 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
                 F.col("_stored_mark").isNull() | (F.col("played_at") > F.col("_stored_mark"))
             ).drop("_stored_mark")
 
+    if late == "drop":
+        # Every kept play is later than the listener's newest stored play, so
+        # none can be stored already; only the marks were read.
+        return candidates
     return candidates.join(stored_keys, [*KEY, "play_date"], "left_anti")
 
 
