@@ -33,6 +33,7 @@ JOBS = {
         (feed, [
             "scan_play_feed", "scan_history", "rejected_feed_items", "flatten_plays", "dedupe_batch",
             "latest_play", "history_key_violations", "classify_feed_items", "inserted_counts",
+            "payload_rejections",
         ]),
         (recommend, [
             "track_features", "track_credits", "seed_tracks", "seed_artists", "resolve_track_ids",

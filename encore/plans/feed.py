@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import feed as feed_ops
-from encore.operators import incremental
+from encore.operators import incremental, payloads
 from encore.sources import tables
 
 
@@ -87,3 +87,14 @@ def inserted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = added.groupBy("user_id").agg(F.count(F.lit(1)).alias("inserted"))
     result = _polled_listeners(spark, tables_dir).join(counts, "user_id", "left")
     return result.select("user_id", F.coalesce(F.col("inserted"), F.lit(0).cast("long")).alias("inserted"))
+
+
+def payload_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected poll responses per reason (missing, empty, malformed,
+    no_items), with the number of bodies and of listeners affected; the
+    quarantine's monitoring figures."""
+    parsed = payloads.parse_bodies(tables.feed_payloads(spark, tables_dir))
+    return payloads.rejected_bodies(parsed).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("bodies"),
+        F.countDistinct("user_id").alias("listeners"),
+    )

@@ -24,3 +24,8 @@ def test_parse_feed_payloads_matches_sql(spark, sf001, odd):
 
     for tables_dir in (sf001, odd):
         assert_same(ingest.parse_feed_payloads(spark, tables_dir), tables_dir, statement("parse_feed_payloads"))
+
+
+def test_payload_rejections_match_sql(spark, sf001, odd):
+    for tables_dir in (sf001, odd):
+        assert_same(feed.payload_rejections(spark, tables_dir), tables_dir, statement("payload_rejections"))
