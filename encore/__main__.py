@@ -48,6 +48,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the command."""
     parser = argparse.ArgumentParser(prog="encore", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
@@ -66,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().split("\n\n")[0].replace("\n", " ")
+            print(f"{name:32} {' '.join(summary.split())}")
         return 0
     spark = build_session(f"encore-{args.command}", args.master)
     if args.command == "run":

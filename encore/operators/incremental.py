@@ -42,6 +42,7 @@ def history_since_batch(history: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def stored_marks(history: DataFrame) -> DataFrame:
+    """Newest stored play per listener, as ``_stored_mark``."""
     return history.groupBy("user_id").agg(F.max("played_at").alias("_stored_mark"))
 
 

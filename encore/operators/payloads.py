@@ -32,6 +32,7 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
 
 
 def rejected_bodies(parsed: DataFrame) -> DataFrame:
+    """Rejected responses with poll id, listener, time, reason and body."""
     return parsed.where(F.col("reason").isNotNull()).select("poll_id", "user_id", "received_at", "reason", "body")
 
 

@@ -182,6 +182,7 @@ def backfill_track_ids(
 
 @dataclass
 class ParsedPayloads:
+    """Accepted items, quarantined bodies and their counts."""
     items: DataFrame
     rejected: DataFrame
     accepted_bodies: int

@@ -42,6 +42,7 @@ class Recommender:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, by: Sequence[str] = LISTENER) -> "Recommender":
+        """Read the four tables from ``tables_dir``; the catalog is deduplicated."""
         return cls(
             history=tables.listening_history(spark, tables_dir),
             tracks=catalog.distinct_tracks(tables.tracks(spark, tables_dir)),
@@ -55,36 +56,44 @@ class Recommender:
 
     @cached_property
     def seed_tracks(self) -> DataFrame:
+        """The 5 most played titles per listener (title alone, namesakes merge)."""
         return count_top(self.history, ["track_name"], N_SEEDS, self.by)
 
     @cached_property
     def seed_artists(self) -> DataFrame:
+        """The 5 artist names with most plays per listener; null is a group."""
         return count_top(self.history, ["artist_name"], N_SEEDS, self.by)
 
     @cached_property
     def resolved_tracks(self) -> DataFrame:
+        """Seed titles matched to the smallest catalog track id."""
         return catalog.resolve_by_name(self.seed_tracks, self.tracks, "track_name", "track_id", self.by)
 
     @cached_property
     def resolved_artists(self) -> DataFrame:
+        """Seed artist names matched to the smallest catalog artist id."""
         return catalog.resolve_by_name(self.seed_artists, self.artists, "artist_name", "artist_id", self.by)
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """Up to 50 related tracks per listener, by shared artist and genre tags."""
         return candidate_ops.generate_candidates(
             self.resolved_tracks, self.resolved_artists, self.tracks, self.artists, self.by, N_CANDIDATES
         )
 
     @cached_property
     def profile(self) -> DataFrame:
+        """The 50 most played track ids per listener."""
         return similarity.profile_tracks(self.history, N_PROFILE, self.by)
 
     @cached_property
     def credits(self) -> DataFrame:
+        """Every catalog track with its credited artist names in credit order."""
         return catalog.track_credits(self.tracks, self.artists)
 
     @cached_property
     def candidate_features(self) -> DataFrame:
+        """Candidates that have complete features, with title and credits."""
         cands = self.candidates.select(*self.by, "track_id")
         return cands.join(self.features, "track_id").join(self.credits, "track_id").select(
             *self.by, "track_id", "track_name", "artist_name", *schemas.FEATURE_COLUMNS
@@ -97,14 +106,17 @@ class Recommender:
 
     @cached_property
     def pair_distances(self) -> DataFrame:
+        """Distance of every candidate to every profile track with features."""
         return self._pairs_with_names.select(*self.by, "candidate_id", "profile_id", "distance")
 
     @cached_property
     def mean_distance(self) -> DataFrame:
+        """Mean distance of each candidate to the listener's profile."""
         return similarity.mean_distance(self.pair_distances, self.by)
 
     @cached_property
     def ranking(self) -> DataFrame:
+        """Candidates ranked by mean distance, closest first, then track id."""
         scored = similarity.mean_distance(self._pairs_with_names, self.by, carry=("track_name", "artist_name"))
         ranked = similarity.rank_by_distance(scored, self.by)
         return ranked.select(*self.by, "rank", "track_id", "track_name", "artist_name", "average_distance")
@@ -131,10 +143,12 @@ def seed_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_track_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, each seed title mapped to its smallest matching catalog id."""
     return Recommender.from_tables(spark, tables_dir).resolved_tracks
 
 
 def resolve_artist_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, each seed artist name mapped to its smallest matching id."""
     return Recommender.from_tables(spark, tables_dir).resolved_artists
 
 
@@ -149,14 +163,17 @@ def profile_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, candidates with complete audio features, title and credits."""
     return Recommender.from_tables(spark, tables_dir).candidate_features
 
 
 def pair_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, the distance of every candidate to every profile track."""
     return Recommender.from_tables(spark, tables_dir).pair_distances
 
 
 def mean_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener and candidate, the mean distance to the profile tracks."""
     return Recommender.from_tables(spark, tables_dir).mean_distance
 
 

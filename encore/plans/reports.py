@@ -45,6 +45,7 @@ def top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_songs_by_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's top 50 (artist, title) pairs by plays, with listening time."""
     return reports.top_songs(_history(spark, tables_dir), k=50, by=LISTENER)
 
 
@@ -54,6 +55,7 @@ def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_artists_by_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's top 25 artists by listening time."""
     return reports.top_artists(_history(spark, tables_dir), k=25, by=LISTENER)
 
 
@@ -63,34 +65,42 @@ def top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_genres_by_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's top 5 genre strings by plays."""
     return reports.top_genres(_history(spark, tables_dir), k=5, by=LISTENER)
 
 
 def top_songs_30d(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Top 5 songs of the trailing 30-day window, with plays and time."""
     return reports.top_songs(_window(spark, tables_dir, as_of), k=5)
 
 
 def top_songs_30d_exact(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Top 5 songs since exactly 30 days before ``as_of``."""
     return reports.top_songs(_window(spark, tables_dir, as_of, exact=True), k=5)
 
 
 def top_songs_30d_by_listener(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Each listener's top 5 songs of the trailing 30-day window."""
     return reports.top_songs(_window(spark, tables_dir, as_of), k=5, by=LISTENER)
 
 
 def top_artists_30d(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Top 5 artists by listening time in the trailing 30-day window."""
     return reports.top_artists(_window(spark, tables_dir, as_of), k=5)
 
 
 def top_artists_30d_by_listener(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Each listener's top 5 artists by time in the trailing window."""
     return reports.top_artists(_window(spark, tables_dir, as_of), k=5, by=LISTENER)
 
 
 def top_genres_30d(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Top 5 genre strings by plays in the trailing 30-day window."""
     return reports.top_genres(_window(spark, tables_dir, as_of), k=5)
 
 
 def top_genres_30d_by_listener(spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF) -> DataFrame:
+    """Each listener's top 5 genre strings in the trailing window."""
     return reports.top_genres(_window(spark, tables_dir, as_of), k=5, by=LISTENER)
 
 
@@ -100,6 +110,7 @@ def recent_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_plays_by_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's 100 newest plays, newest first."""
     return ranking.recent_plays(_history(spark, tables_dir), n=100, by=LISTENER)
 
 
@@ -109,10 +120,12 @@ def recent_top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, top 5 genre strings among that listener's 100 latest plays."""
     return reports.recent_top_genres(_history(spark, tables_dir), by=LISTENER)
 
 
 def recent_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, top 5 songs among the 100 latest plays, with time listened."""
     return reports.recent_top_songs(_history(spark, tables_dir), by=LISTENER)
 
 
@@ -122,8 +135,10 @@ def recent_top_artists_global(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def recent_top_genres_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 genre strings among the 100 latest plays of the whole table."""
     return reports.recent_top_genres(_history(spark, tables_dir))
 
 
 def recent_top_songs_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 5 songs among the 100 latest plays of the whole table."""
     return reports.recent_top_songs(_history(spark, tables_dir))

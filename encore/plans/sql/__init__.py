@@ -15,6 +15,7 @@ def statement(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all statements."""
     return sorted(
         entry.name[: -len(".sql")]
         for entry in resources.files(__package__).iterdir()

@@ -14,6 +14,7 @@ from encore.sources.storage import path_exists
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history at ``path`` with its declared schema."""
     return spark.read.schema(schemas.HISTORY).parquet(path)
 
 

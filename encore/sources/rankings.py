@@ -29,6 +29,7 @@ def write_ranking(ranking: DataFrame, root: str) -> str:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version under ``root``, or None."""
     versions = sorted(n for n in list_children(spark, root) if n.startswith(VERSION_PREFIX))
     for name in reversed(versions):
         path = os.path.join(root, name)

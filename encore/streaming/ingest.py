@@ -47,14 +47,17 @@ class StreamLoad:
 
     @property
     def stage_root(self) -> str:
+        """Staged rows of each micro-batch, by batch id."""
         return os.path.join(self.checkpoint, "_loads")
 
     @property
     def quarantine_root(self) -> str:
+        """Rejected items and bodies of each micro-batch."""
         return os.path.join(self.checkpoint, "_quarantine")
 
     @property
     def metrics_root(self) -> str:
+        """Rows added and invalid items of each micro-batch."""
         return os.path.join(self.checkpoint, "_metrics")
 
     def added(self, spark: SparkSession) -> DataFrame:
@@ -152,16 +155,19 @@ def start_payload_ingest(
 
 @dataclass
 class ParsedStream:
+    """A running payload-validation stream and its output folder."""
     query: StreamingQuery
     output: str
 
     def items(self, spark: SparkSession) -> DataFrame:
+        """Items of every accepted body over the whole stream."""
         path = os.path.join(self.output, "items")
         if not path_exists(spark, path):
             return spark.createDataFrame([], _ITEMS_SCHEMA)
         return spark.read.schema(_ITEMS_SCHEMA + ", batch long").parquet(path).drop("batch")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
+        """Every rejected body with its reason."""
         path = os.path.join(self.output, "quarantine")
         if not path_exists(spark, path):
             return spark.createDataFrame([], schemas.REJECTED_BODIES)
@@ -214,6 +220,7 @@ def start_payload_parsing(
 
 @dataclass
 class MarkStream:
+    """A running high-water-mark stream and where it writes changes."""
     query: StreamingQuery
     output: str
     history_path: str
