@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
-from encore.functions.time import parse_played_at
+from encore.functions.time import parse_played_at, utc_date
 from encore.operators import payloads
 from encore.plans import ingest
 from encore.sources import history as history_io
@@ -156,6 +156,7 @@ def start_payload_ingest(
 @dataclass
 class ParsedStream:
     """A running payload-validation stream and its output folder."""
+
     query: StreamingQuery
     output: str
 
@@ -164,15 +165,19 @@ class ParsedStream:
         path = os.path.join(self.output, "items")
         if not path_exists(spark, path):
             return spark.createDataFrame([], _ITEMS_SCHEMA)
-        return spark.read.schema(_ITEMS_SCHEMA + ", batch long").parquet(path).drop("batch")
+        stored = spark.read.schema(_ITEMS_SCHEMA + _OUTPUT_PARTITIONS).parquet(path)
+        return stored.drop("received_date", "batch")
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         """Every rejected body with its reason."""
         path = os.path.join(self.output, "quarantine")
         if not path_exists(spark, path):
             return spark.createDataFrame([], schemas.REJECTED_BODIES)
-        rejected = spark.read.schema(T.StructType(schemas.REJECTED_BODIES.fields + [T.StructField("batch", T.LongType())])).parquet(path)
-        return rejected.drop("batch")
+        schema = T.StructType(
+            schemas.REJECTED_BODIES.fields
+            + [T.StructField("received_date", T.DateType()), T.StructField("batch", T.LongType())]
+        )
+        return spark.read.schema(schema).parquet(path).drop("received_date", "batch")
 
 
 _ITEMS_SCHEMA = (
@@ -180,6 +185,7 @@ _ITEMS_SCHEMA = (
     "track_id string, track_name string, duration_ms bigint, artist_ids array<string>, "
     "artist_names array<string>"
 )
+_OUTPUT_PARTITIONS = ", received_date date, batch long"
 
 
 def start_payload_parsing(
@@ -193,25 +199,37 @@ def start_payload_parsing(
     """Validate landed poll responses continuously: items of accepted bodies
     go to ``output/items`` and rejected bodies to ``output/quarantine``.
 
-    Each micro-batch overwrites only its own ``batch=<id>`` folders, so a
-    replayed batch replaces its earlier attempt; a poll already written by an
-    earlier batch (a redelivery) is skipped.
+    Both are partitioned by the UTC date of ``received_at`` and by batch id.
+    A micro-batch replaces only its own partitions, so a replayed batch
+    replaces its earlier attempt. A redelivered poll is an identical row, with
+    the same ``received_at``, so skipping polls already written only needs the
+    partitions from the batch's earliest received date onwards.
     """
     items_root = os.path.join(output, "items")
     quarantine_root = os.path.join(output, "quarantine")
 
     def parse_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = payloads.parse_bodies(batch)
-        if path_exists(spark, items_root) or path_exists(spark, quarantine_root):
-            seen = [
-                spark.read.schema("poll_id bigint, batch long").parquet(root)
-                .where(F.col("batch") != batch_id).select("poll_id")
-                for root in (items_root, quarantine_root) if path_exists(spark, root)
-            ]
+        parsed = payloads.parse_bodies(batch).withColumn("received_date", utc_date("received_at"))
+        earliest = parsed.select(F.min("received_date")).scalar()
+        seen = [
+            spark.read.schema("poll_id bigint" + _OUTPUT_PARTITIONS).parquet(root)
+            .where((F.col("received_date") >= earliest) & (F.col("batch") != batch_id))
+            .select("poll_id")
+            for root in (items_root, quarantine_root) if path_exists(spark, root)
+        ]
+        if seen:
             earlier = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
             parsed = parsed.join(earlier.distinct(), "poll_id", "left_anti")
-        payloads.payload_items(parsed).write.mode("overwrite").parquet(os.path.join(items_root, f"batch={batch_id}"))
-        payloads.rejected_bodies(parsed).write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch={batch_id}"))
+        tagged = parsed.withColumn("batch", F.lit(batch_id).cast("long"))
+        for frame, root in (
+            (payloads.payload_items(tagged), items_root),
+            (payloads.rejected_bodies(tagged), quarantine_root),
+        ):
+            dated = frame.withColumn("received_date", utc_date("received_at")).withColumn("batch", F.lit(batch_id).cast("long"))
+            (
+                dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("received_date", "batch").parquet(root)
+            )
 
     stream = _source(spark, payloads_path, schemas.FEED_PAYLOADS, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(parse_batch).option("checkpointLocation", os.path.join(output, "_checkpoint"))

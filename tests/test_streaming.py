@@ -91,3 +91,19 @@ def test_stream_keeps_latest_play_state_across_restarts(spark, scratch_dir):
     _run(marks)
     got = {r.user_id: r.latest_played_at for r in marks.latest(spark).select("user_id", F.unix_seconds("latest_played_at").alias("latest_played_at")).collect()}
     assert got == {1: int(_ts("2024-01-11 14:00:00").timestamp()), 2: int(_ts("2024-01-11 13:00:00").timestamp())}
+
+
+def test_payload_stream_skips_redelivered_polls_across_restarts(spark, scratch_dir):
+    # Poll response bodies made up for the test; poll 3 is deliberately truncated.
+    body = '{"items": [{"played_at": "2024-01-11T10:00:00Z", "track": {"id": "t%d", "name": "N"}}]}'
+    first = [(1, 7, _ts("2024-01-11 11:00:00"), body % 1), (3, 7, _ts("2024-01-11 11:30:00"), '{"items": [')]
+    second = [first[0], first[1], (2, 8, _ts("2024-01-12 09:00:00"), body % 2)]
+    landing = os.path.join(scratch_dir, "landing")
+    output = os.path.join(scratch_dir, "parsed")
+    spark.createDataFrame(first, schemas.FEED_PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+    _run(streams.start_payload_parsing(spark, landing, output, trigger="available_now"))
+    spark.createDataFrame(second, schemas.FEED_PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+    parsed = streams.start_payload_parsing(spark, landing, output, trigger="available_now")
+    _run(parsed)
+    assert sorted((r.poll_id, r.track_id) for r in parsed.items(spark).collect()) == [(1, "t1"), (2, "t2")]
+    assert [(r.poll_id, r.reason) for r in parsed.rejected(spark).collect()] == [(3, "malformed")]
