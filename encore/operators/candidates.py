@@ -6,21 +6,26 @@ is the number of distinct tags it shares with the listener's seed artists.
 Candidates are the ``k`` best tracks by score, then track id.
 
 Joining every seed tag to every track carrying it would pair each listener
-with a large share of the catalog through popular genres. Instead the score
-is split in two parts, both exact:
-
-* Tracks credited to a seed artist are found through that artist's
-  discography and scored in full.
-* All other tracks score only through genres, and tracks with the same genre
-  set score alike. Tracks are grouped by genre set; within a group only the
-  ``k`` smallest ids can ever be candidates, and for a listener only the
-  ``k`` best groups (by score, then smallest id) can contribute.
-* A group sharing a single genre with a listener can only be among those
-  ``k`` if it is among the ``k`` groups with the smallest ids carrying that
-  genre, since all of those score at least as well. So each genre keeps only
-  its ``k`` first groups, and groups sharing two or more genres are found
-  through an index of genre pairs. A listener meets at most ``k`` groups per
-  seed genre plus the groups sharing a pair, never individual tracks.
+with a large share of the catalog through popular genres or prolific
+artists. Instead tracks that must score alike are grouped, and only groups
+meet listeners. All of it is exact:
+
+* Tracks with the same set of credited artists carry the same tags, so they
+  score alike for every listener; within such a group only the ``k``
+  smallest ids can ever be candidates. Groups that credit a seed artist are
+  scored in full, and only a listener's ``k`` best groups (by score, then
+  smallest id) can contribute.
+* Every other track scores through genres alone, so tracks with the same
+  genre set score alike and are grouped the same way.
+* A genre group sharing a single genre with a listener can only be among
+  that listener's ``k`` best if it is among the ``k`` groups with the
+  smallest ids carrying that genre, since all of those score at least as
+  well. So each genre keeps only its ``k`` first groups, and groups sharing
+  two or more genres are found through an index of genre pairs.
+
+A track scored only through genres although it credits a seed artist gets
+too low a score, but then ``k`` better tracks outrank it either way, so the
+final top ``k`` is unchanged.
 """
 
 from __future__ import annotations
@@ -93,14 +98,25 @@ def generate_candidates(
     )
     profiles = track_profiles(tracks, artists)
 
-    # Tracks credited to a seed artist, scored on artists and genres.
-    credited = profiles.select("track_id", F.explode("track_artists").alias("artist_id"))
-    by_artist = seeds.join(credited, "artist_id").select(*by, "track_id").distinct()
-    by_artist = _join_by(by_artist.join(profiles, "track_id"), seed_sets, by)
-    artist_scored = by_artist.select(
-        *by, "track_id",
-        (F.size(F.array_intersect("track_artists", "seed_artists"))
-         + F.size(F.array_intersect("track_genres", "seed_genres"))).alias("score"),
+    # Tracks credited to a seed artist, grouped by their artist set and
+    # scored on artists and genres.
+    artist_sets = profiles.withColumn("artist_set", F.array_join(F.array_sort("track_artists"), GROUP_SEPARATOR))
+    artist_members = top_k(artist_sets.select("artist_set", "track_id"), [F.col("track_id").asc()], k, ("artist_set",))
+    artist_groups = artist_sets.groupBy("artist_set").agg(
+        F.min("track_id").alias("first_track"),
+        F.first("track_artists").alias("group_artists"),
+        F.first("track_genres").alias("group_genres"),
+    )
+    credited = artist_groups.select("artist_set", F.explode("group_artists").alias("artist_id"))
+    met_artists = seeds.join(credited, "artist_id").select(*by, "artist_set").distinct().join(artist_groups, "artist_set")
+    artist_group_scores = _join_by(met_artists, seed_sets, by).select(
+        *by, "artist_set", "first_track",
+        (F.size(F.array_intersect("group_artists", "seed_artists"))
+         + F.size(F.array_intersect("group_genres", "seed_genres"))).alias("score"),
+    )
+    best_artist_groups = top_k(artist_group_scores, [F.col("score").desc(), F.col("first_track").asc()], k, by)
+    artist_scored = best_artist_groups.join(artist_members.select("artist_set", "track_id"), "artist_set").select(
+        *by, "track_id", "score"
     )
 
     # Everything else scores through genres alone, one genre set at a time.

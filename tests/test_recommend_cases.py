@@ -73,14 +73,22 @@ def _brute_force(tracks, artist_genres, seeds, k):
     return out
 
 
-@pytest.mark.parametrize("seed,k", [(1, 4), (2, 3), (3, 2), (4, 5), (5, 1)])
-def test_candidates_match_brute_force(spark, seed, k):
+@pytest.mark.parametrize("seed,k,prolific", [(1, 4, False), (2, 3, False), (3, 2, False), (4, 5, False), (5, 1, False), (6, 3, True), (7, 5, True)])
+def test_candidates_match_brute_force(spark, seed, k, prolific):
     rng = random.Random(seed)
     genres = [f"g{i}" for i in range(8)]
     artist_ids = [f"a{i:02d}" for i in range(30)]
     artist_genres = {a: rng.sample(genres, rng.randint(0, 3)) for a in artist_ids[:26]}
-    tracks = {f"t{i:03d}": rng.sample(artist_ids, rng.randint(1, 2)) for i in range(150)}
+    tracks = {}
+    for i in range(150):
+        credits = rng.sample(artist_ids, rng.randint(1, 2))
+        if prolific and rng.random() < 0.6:
+            # One artist credited on most tracks, alone or with others.
+            credits = ["a00"] + [a for a in credits if a != "a00"][: rng.randint(0, 1)]
+        tracks[f"t{i:03d}"] = credits
     seeds = {u: rng.sample(artist_ids, rng.randint(1, 3)) for u in range(1, 9)}
+    if prolific:
+        seeds[1] = ["a00"] + [a for a in seeds[1] if a != "a00"][:1]
 
     tracks_df = spark.createDataFrame([(t, t, ids, 1) for t, ids in tracks.items()], schemas.TRACKS)
     artists_df = spark.createDataFrame([(a, a, g) for a, g in artist_genres.items()], schemas.ARTISTS)
