@@ -5,9 +5,10 @@ late when it is not later than the listener's newest stored play (the
 high-water mark), and new otherwise. Loads keep each key's first play in feed
 order and, by default, drop late plays.
 
-Only history partitions from the batch's earliest ``play_date`` onwards are
-read: older plays can neither share a key with the batch nor change whether
-a batch play is later than the high-water mark.
+Only history partitions that can matter are read: keys are checked from the
+batch's earliest ``play_date`` onwards (older plays cannot share a key), and
+marks are read from recent partitions, reaching further back only for
+listeners who have no recent stored plays.
 """
 
 from __future__ import annotations
@@ -46,6 +47,31 @@ def stored_marks(history: DataFrame) -> DataFrame:
     return history.groupBy("user_id").agg(F.max("played_at").alias("_stored_mark"))
 
 
+def marks_for_batch(history: DataFrame, plays: DataFrame) -> DataFrame:
+    """Each batch listener's newest stored play, as far as the batch needs it.
+
+    Read in two steps so that old late plays of active listeners do not widen
+    the scan. First, history from the earliest of the listeners' newest batch
+    dates onwards: a listener with stored plays there has its exact mark
+    there, since older partitions hold only earlier plays. Then, only for
+    listeners without such plays who also sent older plays, the partitions
+    between their oldest batch date and that bound. Any listener left without
+    a mark has nothing stored that could make a batch play late.
+    """
+    spans = plays.groupBy("user_id").agg(
+        F.min("play_date").alias("_oldest"), F.max("play_date").alias("_newest")
+    )
+    recent_from = spans.select(F.min("_newest")).scalar()
+    recent = stored_marks(history.where(F.col("play_date") >= recent_from))
+    behind = spans.join(recent, "user_id", "left_anti").where(F.col("_oldest") < recent_from)
+    older_from = behind.select(F.min("_oldest")).scalar()
+    older = stored_marks(
+        history.where((F.col("play_date") >= older_from) & (F.col("play_date") < recent_from))
+        .join(behind.select("user_id"), "user_id", "left_semi")
+    )
+    return recent.unionByName(older)
+
+
 def key_violations(history: DataFrame) -> DataFrame:
     """Keys held by more than one stored row, with their number of rows."""
     counts = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
@@ -81,9 +107,6 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
     """
     if late not in LATE_MODES:
         raise ValueError(f"late must be one of {LATE_MODES}")
-    recent = history_since_batch(history, plays)
-    stored_keys = recent.select(*KEY, "play_date")
-
     if per_poll and late == "drop":
         first = first_per_key(plays, key=("poll_id", "played_at"), order=("item_pos",))
         poll_newest = plays.groupBy("user_id", "poll_id", "poll_time").agg(F.max("played_at").alias("_poll_newest"))
@@ -93,14 +116,14 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
         marks = poll_newest.select(
             "poll_id", F.max("_poll_newest").over(earlier).alias("_earlier_mark")
         )
-        candidates = first.join(marks, "poll_id").join(stored_marks(recent), "user_id", "left")
+        candidates = first.join(marks, "poll_id").join(marks_for_batch(history, plays), "user_id", "left")
         mark = F.greatest(F.col("_stored_mark"), F.col("_earlier_mark"))
         candidates = candidates.where(mark.isNull() | (F.col("played_at") > mark))
         candidates = candidates.drop("_stored_mark", "_earlier_mark")
     else:
         candidates = first_per_key(plays, order=FEED_ORDER)
         if late == "drop":
-            candidates = candidates.join(stored_marks(recent), "user_id", "left").where(
+            candidates = candidates.join(marks_for_batch(history, plays), "user_id", "left").where(
                 F.col("_stored_mark").isNull() | (F.col("played_at") > F.col("_stored_mark"))
             ).drop("_stored_mark")
 
@@ -108,6 +131,7 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
         # Every kept play is later than the listener's newest stored play, so
         # none can be stored already; only the marks were read.
         return candidates
+    stored_keys = history_since_batch(history, plays).select(*KEY, "play_date")
     return candidates.join(stored_keys, [*KEY, "play_date"], "left_anti")
 
 

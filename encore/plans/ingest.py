@@ -80,8 +80,13 @@ def load_items(
         rejected_rows = feed_ops.rejected_items(items).observe(counted, F.count(F.lit(1)).alias("rows"))
         rejected_rows.write.mode("overwrite").parquet(rejected_path)
         invalid = int(counted.get.get("rows", 0))
+        # The batch's valid plays are written once and read back, so the
+        # feed is scanned and exploded once however often the load uses them.
+        plays_path = os.path.join(stage, "plays")
+        valid = feed_ops.valid_plays(items)
+        valid.write.mode("overwrite").parquet(plays_path)
+        plays = spark.read.schema(valid.schema).parquet(plays_path)
         stored = history_io.read_history(spark, history_path)
-        plays = feed_ops.valid_plays(items)
         to_add = feed_ops.flatten_plays(incremental.plays_to_add(plays, stored, late, per_poll), artists)
         to_add.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(added_path)
 

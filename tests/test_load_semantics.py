@@ -27,9 +27,13 @@ def _text(second: int, rng) -> str:
     return moment.strftime("%Y-%m-%dT%H:%M:%S") + fraction + "Z"
 
 
-def _random_case(seed: int):
+def _random_case(seed: int, days: int = 1):
     rng = random.Random(seed)
-    stored = {(u, s) for u in (1, 2, 3) for s in rng.sample(range(0, 400), 5)}
+    span = 400 if days == 1 else days * 86400
+    stored = {(u, s) for u in (1, 2, 3) for s in rng.sample(range(0, span), 5)}
+    if days > 1:
+        # Listener 3 has only old stored plays; listener 5 sends only old ones.
+        stored = {(u, s) for u, s in stored if u != 3} | {(3, s) for s in rng.sample(range(0, 86400), 3)}
     polls = []
     for poll_id in range(1, 13):
         user = rng.choice((1, 2, 3, 4))
@@ -37,10 +41,15 @@ def _random_case(seed: int):
         for _ in range(rng.randint(0, 6)):
             if rng.random() < 0.15:
                 items.append(rng.choice([None, "junk", "2024-02-30T00:00:00Z"]))
+            elif days > 1:
+                items.append(_text(rng.randint(0, days * 86400 + 500), rng))
             else:
                 items.append(_text(rng.randint(0, 500), rng))
         polled = BASE + timedelta(hours=1, minutes=rng.randint(0, 5))
         polls.append((poll_id, user, polled, items))
+    if days > 1:
+        polls.append((99, 5, BASE + timedelta(days=days), [_text(rng.randint(0, 86400), rng) for _ in range(3)]))
+        polls.append((98, 3, BASE + timedelta(days=days), [_text(rng.randint(0, 2 * 86400), rng) for _ in range(4)]))
     polls.append(polls[rng.randrange(len(polls))])
     return stored, polls
 
@@ -95,8 +104,9 @@ def _simulate(stored, polls, late, per_poll):
 
 def _frames(spark, stored, polls):
     history = spark.createDataFrame(
-        [(u, BASE + timedelta(seconds=s)) for u, s in stored], "user_id long, played_at timestamp"
-    ).withColumn("play_date", F.to_date(F.lit("2024-03-01")))
+        [(u, BASE + timedelta(seconds=s), (BASE + timedelta(seconds=s)).date()) for u, s in stored],
+        "user_id long, played_at timestamp, play_date date",
+    )
     rows = [
         (pid, user, polled, [(text, ("t", "T", 1000, [])) for text in items])
         for pid, user, polled, items in polls
@@ -106,10 +116,10 @@ def _frames(spark, stored, polls):
     return history, plays
 
 
-@pytest.mark.parametrize("seed", [11, 12, 13, 14])
+@pytest.mark.parametrize("seed,days", [(11, 1), (12, 1), (13, 1), (14, 1), (21, 4), (22, 6), (23, 3)])
 @pytest.mark.parametrize("late,per_poll", [("drop", False), ("keep", False), ("drop", True)])
-def test_load_adds_what_the_simulation_adds(spark, seed, late, per_poll):
-    stored, polls = _random_case(seed)
+def test_load_adds_what_the_simulation_adds(spark, seed, days, late, per_poll):
+    stored, polls = _random_case(seed, days)
     history, plays = _frames(spark, stored, polls)
     added = incremental.plays_to_add(plays, history, late=late, per_poll=per_poll)
     got = {
