@@ -62,8 +62,8 @@ def test_stream_restart_matches_one_batch_per_poll(spark, scratch_dir):
     second = streams.start_ingest(spark, landing, _artists(spark), history, checkpoint, trigger="available_now", max_files_per_trigger=1)
     _run(second)
 
-    reference = os.path.join(scratch_dir, "reference_history")
-    whole = ingest.load_play_feed(spark, spark.createDataFrame(POLLS, schemas.PLAY_FEED), _artists(spark), reference, per_poll=True)
+    expected_path = os.path.join(scratch_dir, "expected_history")
+    whole = ingest.load_play_feed(spark, spark.createDataFrame(POLLS, schemas.PLAY_FEED), _artists(spark), expected_path, per_poll=True)
     expected = _keys(whole.added)
     assert _keys(second.added(spark)) == expected
     assert _keys(history_io.read_history(spark, history)) == expected
