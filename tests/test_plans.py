@@ -58,3 +58,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = report_ops.top_artists(history.repartition(1), 25, ("user_id",)).collect()
     b = report_ops.top_artists(history.repartition(13, "genres"), 25, ("user_id",)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_recommender_pairs_only_on_keys(spark, sf001):
+    """Per listener, every join in the recommender is an equi-join on keys:
+    no Cartesian product or nested-loop join pairs rows wholesale."""
+    recommender = recommend.Recommender.from_tables(spark, sf001)
+    for df in (recommender.candidates, recommender.ranking):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
