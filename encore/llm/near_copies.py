@@ -11,28 +11,32 @@ components are wanted, so links that join nothing new are not looked for:
 
 1. Equal sets become one class.
 2. In each bucket of a prefix shingle, every document is compared with one hub
-   only. This joins nearly all near copies. The hub changes from one round to
-   the next.
+   only. This joins large groups of near copies.
 3. What is left are pairs in different components. All of those are compared.
+
+Before any pair is formed, a small parity sketch gives a lower bound for how
+many shingles the two sets don't share, which rules out most pairs that are
+merely alike. It never rules out a similar pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm import bit_filter
 from encore.llm.text_arrays import mix, slices, split_words, windows_hash
 from encore.llm.word_tokens import running_sum
 from encore.session import fresh_path
 
 ORDERS = 3
-HUB_ROUNDS = 2
-COMMON_SHARE = 2_000  # a shingle is common if one document in so many has it
-LEAST_COMMON = 20
+COMMON_SHARE = 5_000  # a shingle is common if one document in so many has it
+LEAST_COMMON = 10
+PARITY = [f"p{n}" for n in range(8)]  # 64 bits each
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +59,19 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], np.searchsorted(of[new], np.arange(len(sizes) + 1))
 
 
+def _parities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, whether the number of its shingles in each of 512 parts of
+    all shingles is odd. Two sets differ in a shingle at least for each bit
+    that is different."""
+    bits, texts = 64 * len(PARITY), len(first) - 1
+    of = np.repeat(np.arange(texts), np.diff(first))
+    counts = np.bincount(of * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, len(PARITY))
+
+
 def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
-    """``doc``, ``size`` and ``digest`` (128 bits) of each set, and the
-    shingles that a stretch of documents has more than once."""
+    """``doc``, ``size``, ``digest`` (128 bits) and parity sketch of each set,
+    and the shingles that a stretch of documents has more than once."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -69,9 +83,13 @@ def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
                 pa.array(np.append(0, np.full(batch.num_rows, often.sum())).astype(np.int32)),
                 pa.StructArray.from_arrays([pa.array(seen[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"]),
             )
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(np.diff(first)), *map(pa.array, digest), common], ["doc", "size", "digest", "digest2", "often"])
+            parities = [pa.array(column) for column in _parities(hashes, first).T.copy()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array(np.diff(first)), *map(pa.array, digest), *parities, common], ["doc", "size", "digest", "digest2", *PARITY, "often"]
+            )
 
-    return source.mapInArrow(task, f"doc {kind}, size long, digest long, digest2 long, often array<struct<shingle:long,times:long>>")
+    schema = f"doc {kind}, size long, digest long, digest2 long, {', '.join(f'{p} long' for p in PARITY)}, often array<struct<shingle:long,times:long>>"
+    return source.mapInArrow(task, schema)
 
 
 def _ranks(hashes: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
@@ -95,34 +113,43 @@ def _prefixes(hashes: np.ndarray, first: np.ndarray, common: np.ndarray, order:
     return hashes[sequence[chosen]], of[chosen]
 
 
-def _buckets(source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str) -> DataFrame:
-    """``doc``, ``size`` and ``shingle`` for each set's first order's prefix."""
+def _prefix_rows(source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str) -> DataFrame:
+    """``doc`` and ``shingle`` for each set's prefix in the first order."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, first = shingle_sets(batch.column("text"), shingle)
             chosen, of = _prefixes(hashes, first, common, 0, percent)
-            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(of)), pa.array(np.diff(first)[of].astype(np.int32)), pa.array(chosen.view(np.int64))], ["doc", "size", "shingle"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(of)), pa.array(chosen.view(np.int64))], ["doc", "shingle"])
 
-    return source.mapInArrow(task, f"doc {kind}, size int, shingle long")
+    return source.mapInArrow(task, f"doc {kind}, shingle long")
 
 
-def _sets(source: DataFrame, shingle: int, kind: str) -> DataFrame:
-    """``doc`` and its set, as packed hashes."""
+def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> DataFrame:
+    """``doc`` and its set, as packed hashes, of the documents whose ``mark``
+    the filter ``wanted`` may have."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            batch = batch.filter(pa.array(bit_filter.may_have(wanted, batch.column("mark").to_numpy())))
             hashes, first = shingle_sets(batch.column("text"), shingle)
             packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
 
-    return source.mapInArrow(task, f"doc {kind}, shingles binary")
+    return source.withColumn("mark", F.xxhash64("doc")).mapInArrow(task, f"doc {kind}, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: int, kind: str) -> DataFrame:
+def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str, path: str) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) that are similar. A pair whose
     prefixes are apart under any of the orders is dropped before its sets are
-    compared."""
+    compared. Only sets of documents in ``pairs`` are stored and shuffled."""
+    spark = source.sparkSession
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = bit_filter.build(asked.select(F.xxhash64("doc").alias("mark")), "mark")
+    _sets(source, wanted, shingle, kind).join(asked, "doc", "left_semi").dropDuplicates(["doc"]).write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
 
     def similar(a: np.ndarray, b: np.ndarray) -> bool:
         if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -143,7 +170,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, common: np.ndarray, percent: in
 
     with_a = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
     with_both = with_a.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
-    return with_both.select("a", "b", "of_a", "of_b").mapInArrow(task, f"a {kind}, b {kind}")
+    with_both.select("a", "b", "of_a", "of_b").mapInArrow(task, f"a {kind}, b {kind}").write.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
@@ -178,22 +206,21 @@ def _labelled(rows: DataFrame, links: DataFrame, path: str) -> DataFrame:
     return rows.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
-def _near_size(a: str, b: str, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_link(one: Callable[[str], str], other: Callable[[str], str], percent: int) -> Column:
+    """False for pairs of sets whose sizes or parity sketches show that they
+    can't be similar. ``one`` and ``other`` name a set's columns."""
+    apart = " + ".join(f"bit_count({one(p)} ^ {other(p)})" for p in PARITY)
+    sizes = f"100 * least({one('size')}, {other('size')}) >= {percent} * greatest({one('size')}, {other('size')})"
+    return F.expr(f"{sizes} and {100 + percent} * ({apart}) <= {100 - percent} * ({one('size')} + {other('size')})")
 
 
-def _hub_pairs(buckets: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document with one hub: of its buckets' hubs, the one it meets most
-    often."""
-    order = F.col("doc") if turn == 0 else F.xxhash64("doc", F.lit(turn))
-    hubs = buckets.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "doc", "size", "component")).alias("hub"))
-    met = (
-        buckets.join(hubs, "shingle")
-        .where((F.col("component") != F.col("hub.component")) & _near_size("size", "hub.size", percent))
-        .groupBy("doc", F.col("hub.doc").alias("b"))
-        .count()
-    )
-    return met.groupBy(F.col("doc").alias("a")).agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+def _hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Each document with one hub: of its buckets' hubs that it may link with,
+    the one it meets most often."""
+    hubs = buckets.groupBy("shingle").agg(F.min(F.struct("doc", "size", *PARITY)).alias("hub"))
+    met = buckets.join(hubs, "shingle").where("doc != hub.doc").where(_may_link(str, lambda c: f"hub.{c}", percent))
+    met = met.groupBy(F.col("doc").alias("a"), F.col("hub.doc").alias("b")).count()
+    return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
 def _open_pairs(buckets: DataFrame, percent: int) -> DataFrame:
@@ -202,11 +229,11 @@ def _open_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     others, never gone through with each other."""
     sizes = buckets.groupBy("shingle", "component").count()
     main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    mixed = buckets.join(main.select("shingle", "main.component").withColumnRenamed("component", "main"), "shingle")
-    rest = mixed.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "size", "component")])
+    mixed = buckets.join(main.select("shingle", F.col("main.component").alias("main")), "shingle")
+    rest = mixed.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "size", *PARITY)])
     once = (F.col("component") == F.col("main")) | (F.col("doc") > F.col("doc_a"))
-    pairs = rest.join(mixed, "shingle").where((F.col("component") != F.col("component_a")) & once & _near_size("size", "size_a", percent))
-    return pairs.select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
+    apart = (F.col("component") != F.col("component_a")) & once & _may_link(str, lambda c: f"{c}_a", percent)
+    return rest.join(mixed, "shingle").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
 
 
 def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,7 +253,7 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str =
     _profiles(every, shingle, kind).write.parquet(f"{path}/profiles")
     profiles = spark.read.parquet(f"{path}/profiles")
     sets = ["size", "digest", "digest2"]
-    classes = profiles.where("doc is not null and size > 0").groupBy(*sets).agg(F.min("doc").alias("one"))
+    classes = profiles.where("doc is not null and size > 0").groupBy(*sets, *PARITY).agg(F.min("doc").alias("one"))
 
     # Shingles of one document in COMMON_SHARE: no more than that many times
     # the mean size of a set, however many documents there are.
@@ -234,23 +261,17 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str =
     often = profiles.select(F.inline("often")).groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     common = np.sort(often.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
-    _buckets(source, common, shingle, percent, kind).write.parquet(f"{path}/prefixes")
-    prefixes = spark.read.parquet(f"{path}/prefixes")
-    met = prefixes.groupBy("shingle").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low != high").select("shingle")
-    prefixes.join(met, "shingle").join(classes.select(F.col("one").alias("doc")), "doc", "left_semi").distinct().write.parquet(f"{path}/buckets")
+    # Computed twice: that costs less than to keep them.
+    prefixes = _prefix_rows(source, common, shingle, percent, kind)
+    met = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
+    prefixes.join(met, "shingle").join(classes.select(F.col("one").alias("doc"), "size"), "doc").distinct().write.parquet(f"{path}/buckets")
     buckets = spark.read.parquet(f"{path}/buckets")
-    # A class can be alone in a bucket once its copies are gone.
-    active = buckets.join(buckets.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi").select("doc").distinct()
-    _sets(source.join(active, "doc", "left_semi").dropDuplicates(["doc"]), shingle, kind).write.parquet(f"{path}/sets")
-    shingles = spark.read.parquet(f"{path}/sets")
-
-    links = None
-    for turn in range(HUB_ROUNDS + 1):
-        labelled = buckets.withColumn("component", F.col("doc")) if links is None else _labelled(buckets, links, f"{path}/components{turn}")
-        pairs = _hub_pairs(labelled, turn, percent) if turn < HUB_ROUNDS else _open_pairs(labelled, percent)
-        _verified(pairs, shingles, common, percent, kind).write.parquet(f"{path}/links{turn}")
-        found = spark.read.parquet(f"{path}/links{turn}")
-        links = found if links is None else links.union(found)
+    with_sketches = lambda rows: rows.join(classes.select(F.col("one").alias("doc"), *PARITY), "doc")
+
+    near = _verified(_hub_pairs(with_sketches(buckets), percent), source, common, shingle, percent, kind, f"{path}/hubs")
+    labelled = _labelled(buckets, near, f"{path}/first")
+    rest = _verified(_open_pairs(with_sketches(labelled), percent), source, common, shingle, percent, kind, f"{path}/rest")
+    links = near.union(rest)
 
     linked = _labelled(classes.withColumnRenamed("one", "doc"), links, f"{path}/components").select(*sets, "component")
     # Classes are joined by their sets, so a group of copies may be of any size.

@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm import bit_filter
 from encore.llm.text_arrays import mix, runs_hash, slices, split_words, windows_hash
 
 WINDOW = 10  # template words; a shorter item is compared whole
 SHORTEST = 5  # items with fewer template words are too common to search for
 LITERALS = 0.6  # least share of a window that isn't placeholders
-FILTER_BITS = 1 << 22  # size of the filter that spares most windows the shuffle
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons pound pounds ounce ounces "
@@ -86,8 +86,7 @@ def _rows(source: DataFrame, lengths: tuple[int, ...], items: bool, known: np.nd
             for length in lengths:
                 text, at, hashes, begin, end, values = _windows(batch.column("text"), length, items and length < WINDOW)
                 if known is not None:
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    keep = (known[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+                    keep = bit_filter.may_have(known, hashes)
                     text, at, hashes, begin, end = (x[keep] for x in (text, at, hashes, begin, end))
                 values = values.view(np.int64)
                 slots = pa.array([values[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.list_(pa.int64()))
@@ -100,17 +99,6 @@ def _rows(source: DataFrame, lengths: tuple[int, ...], items: bool, known: np.nd
     return source.mapInArrow(task, f"key {kind}, at long, length long, template long, slots array<long>")
 
 
-def _filter(windows: DataFrame) -> np.ndarray:
-    """A bit for each remainder of the templates' hashes. Its size is fixed:
-    65,536 rows at most come to the driver."""
-    bit = F.expr(f"cast(template & {FILTER_BITS - 1} as int)")
-    parts = windows.groupBy(F.shiftright(bit, 6).alias("part")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(template & 63 as int))")).alias("bits"))
-    known = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
-    for row in parts.collect():
-        known[row.part] = row.bits
-    return known.view(np.uint64)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document with benchmark items in it: ``key``,
     ``items`` (their ids) and ``n_windows`` (template windows in common).
@@ -124,7 +112,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     lengths = tuple(range(SHORTEST, WINDOW + 1))
     wanted = _rows(items, lengths, True, None)
     present = tuple(sorted(row.length for row in wanted.select("length").distinct().collect())) or (WINDOW,)
-    found = _rows(source, present, False, _filter(wanted)).withColumnRenamed("key", "doc")
+    found = _rows(source, present, False, bit_filter.build(wanted, "template")).withColumnRenamed("key", "doc")
     pairs = found.join(
         wanted.select(F.col("key").alias("item"), F.col("at").alias("item_at"), "length", "template", F.col("slots").alias("item_slots")), ["length", "template"]
     ).select("doc", "item", "at", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("item_slots", "slots").alias("slots"))
