@@ -36,6 +36,7 @@ from encore.session import fresh_path
 ORDERS = 3
 COMMON_SHARE = 5_000  # a shingle is common if one document in so many has it
 LEAST_COMMON = 10
+STRETCH = 4 << 20  # bytes of text in which repeated shingles are counted
 PARITY = [f"p{n}" for n in range(8)]  # 64 bits each
 
 
@@ -74,7 +75,7 @@ def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
     and the shingles that a stretch of documents has more than once."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=STRETCH):
             hashes, first = shingle_sets(batch.column("text"), shingle)
             digest = [np.diff(running_sum(mix(hashes ^ np.uint64(salt)).view(np.int64))[first]) for salt in (1, 2)]
             seen, times = np.unique(hashes, return_counts=True)

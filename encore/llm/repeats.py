@@ -27,6 +27,7 @@ from encore.llm.anchors import find_anchors, surroundings
 from encore.llm.text_arrays import byte_codes, slices, split_words, text_bytes
 from encore.session import fresh_path
 
+SLICE = 1 << 20  # bytes of text at once; where each byte is a symbol, that takes 100 times the memory
 BLOCK = 1_000  # different surroundings of one anchor that are compared at once
 
 
@@ -100,7 +101,7 @@ def find_repeats(docs: DataFrame, read: Callable[[pa.Array], Symbols], compare:
     kind = source.schema["doc"].dataType.simpleString()
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             symbols = read(batch.column("text"))
             at, hashes = find_anchors(symbols.codes, symbols.first, window, gram)
             of, left, right, around = surroundings(symbols.codes, symbols.first, at, window, gram)
@@ -155,7 +156,7 @@ def _compared(classes: DataFrame, source: DataFrame, read: Callable[[pa.Array],
     names = ["anchor", "around", "block", "blocks", "left"]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             symbols = read(batch.column("text"))
             lists = batch.column("wanted")
             of, flat = lists.value_parent_indices().to_numpy(), lists.flatten()

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # text hashed at once; working memory is about 40 times this
+SLICE_BYTES = 2 << 20  # text hashed at once; working memory is about 40 times this
 BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 
 _SPACE = np.zeros(256, dtype=bool)
