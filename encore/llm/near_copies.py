@@ -215,22 +215,23 @@ def _may_link(one: Callable[[str], str], other: Callable[[str], str], percent: i
     return F.expr(f"{sizes} and {100 + percent} * ({apart}) <= {100 - percent} * ({one('size')} + {other('size')})")
 
 
-def _hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+def _hub_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each document with one hub: of its buckets' hubs that it may link with,
     the one it meets most often."""
-    hubs = buckets.groupBy("shingle").agg(F.min(F.struct("doc", "size", *PARITY)).alias("hub"))
-    met = buckets.join(hubs, "shingle").where("doc != hub.doc").where(_may_link(str, lambda c: f"hub.{c}", percent))
-    met = met.groupBy(F.col("doc").alias("a"), F.col("hub.doc").alias("b")).count()
-    return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
+    hubs = buckets.groupBy("shingle").agg(F.min("doc").alias("b"))
+    met = buckets.select("shingle", F.col("doc").alias("a")).join(hubs, "shingle").where("a != b").groupBy("a", "b").count()
+    side = lambda c: sketches.select(F.col("doc").alias(c), F.struct("size", *PARITY).alias(f"of_{c}"))
+    near = met.join(side("a"), "a").join(side("b"), "b").where(_may_link(lambda c: f"of_a.{c}", lambda c: f"of_b.{c}", percent))
+    return near.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
-def _open_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket's documents that are in different components.
     The documents of a bucket's largest component are only paired with the
     others, never gone through with each other."""
     sizes = buckets.groupBy("shingle", "component").count()
     main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    mixed = buckets.join(main.select("shingle", F.col("main.component").alias("main")), "shingle")
+    mixed = buckets.join(main.select("shingle", F.col("main.component").alias("main")), "shingle").join(sketches, "doc")
     rest = mixed.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "size", *PARITY)])
     once = (F.col("component") == F.col("main")) | (F.col("doc") > F.col("doc_a"))
     apart = (F.col("component") != F.col("component_a")) & once & _may_link(str, lambda c: f"{c}_a", percent)
@@ -265,13 +266,16 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str =
     # Computed twice: that costs less than to keep them.
     prefixes = _prefix_rows(source, common, shingle, percent, kind)
     met = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
-    prefixes.join(met, "shingle").join(classes.select(F.col("one").alias("doc"), "size"), "doc").distinct().write.parquet(f"{path}/buckets")
+    prefixes.join(met, "shingle").join(classes.select(F.col("one").alias("doc")), "doc").distinct().write.parquet(f"{path}/met")
+    # Most classes are alone in their buckets once their copies are gone.
+    shared = spark.read.parquet(f"{path}/met")
+    shared.join(shared.groupBy("shingle").count().where("count > 1").select("shingle"), "shingle").write.parquet(f"{path}/buckets")
     buckets = spark.read.parquet(f"{path}/buckets")
-    with_sketches = lambda rows: rows.join(classes.select(F.col("one").alias("doc"), *PARITY), "doc")
+    sketches = classes.select(F.col("one").alias("doc"), "size", *PARITY)
 
-    near = _verified(_hub_pairs(with_sketches(buckets), percent), source, common, shingle, percent, kind, f"{path}/hubs")
+    near = _verified(_hub_pairs(buckets, sketches, percent), source, common, shingle, percent, kind, f"{path}/hubs")
     labelled = _labelled(buckets, near, f"{path}/first")
-    rest = _verified(_open_pairs(with_sketches(labelled), percent), source, common, shingle, percent, kind, f"{path}/rest")
+    rest = _verified(_open_pairs(labelled, sketches, percent), source, common, shingle, percent, kind, f"{path}/rest")
     links = near.union(rest)
 
     linked = _labelled(classes.withColumnRenamed("one", "doc"), links, f"{path}/components").select(*sets, "component")
