@@ -49,8 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their token ids (little-endian unsigned 32-bit
     integers) and the text that the ids give."""
-    encoded = chunk_encoding.encode(docs, tokenizer_path(), rows=True)
-    return chunk_encoding.decode(encoded, tokenizer_path()).select("row.*", "n_tokens", "ids", "decoded")
+    encoded = chunk_encoding.encode(docs, tokenizer_path(), rows=True, back=True)
+    return encoded.select("row.*", "n_tokens", "ids", "decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -85,10 +85,11 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", rows: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text", rows: bool = False, back: bool = False) -> DataFrame:
     """``key``, ``n_tokens`` and ``ids`` of each whole text, the ids as
     little-endian unsigned 32-bit integers one after another. With ``rows``,
-    the column ``row`` has the whole input row.
+    the column ``row`` has the whole input row. With ``back``, ``decoded`` has
+    the text that the ids give, as ``decode`` would.
 
     The tokenizer must drop white space and encode each word by itself. A null
     text is encoded as an empty one. Each input row gives one row.
@@ -98,24 +99,35 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str
         for batch in slices(batches, "text"):
             ids, at = _encoder(tokenizer_path).encode(batch.column("text"))
             packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(at * 4), pa.py_buffer(ids.astype("<u4"))])
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in carried], pa.array(np.diff(at)), packed.cast(pa.binary())], [*carried, "n_tokens", "ids"])
+            columns = [*[batch.column(c) for c in carried], pa.array(np.diff(at)), packed.cast(pa.binary())]
+            if back:
+                columns.append(_decoded([ids[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], tokenizer_path))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), *[F.struct("*").alias("row")] * rows)
     carried = [c for c in source.columns if c != "text"]
     schema = source.select(*carried).schema.add("n_tokens", "long").add("ids", "binary")
+    if back:
+        schema = schema.add("decoded", "string")
     return source.mapInArrow(task, schema).withColumnRenamed("key", key)
 
 
+def _decoded(ids: list[np.ndarray], tokenizer_path: str, at_once: int = 50) -> pa.Array:
+    """The tokenizer's text for each array of ids."""
+    tokenizer, texts = load(tokenizer_path), []
+    for first in range(0, len(ids), at_once):
+        texts += tokenizer.decode_batch([x.tolist() for x in ids[first : first + at_once]], skip_special_tokens=False)
+    return pa.array(texts, pa.string())
+
+
 def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """``encoded`` with the tokenizer's text for each row's ids in ``into``."""
     columns = [c for c in encoded.columns if c != into]
     schema = encoded.select(*columns).schema.add(into, "string")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(tokenizer_path)
         for batch in slices(batches, ids):
-            rows = [np.frombuffer(x or b"", dtype="<u4").tolist() for x in batch.column(ids).to_pylist()]
-            texts = tokenizer.decode_batch(rows, skip_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*columns, into])
+            rows = [np.frombuffer(x or b"", dtype="<u4") for x in batch.column(ids).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(rows, tokenizer_path)], [*columns, into])
 
     return encoded.select(*columns).mapInArrow(task, schema)

@@ -128,12 +128,15 @@ def _prefix_rows(source: DataFrame, common: np.ndarray, shingle: int, percent: i
 
 def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> DataFrame:
     """``doc`` and its set, as packed hashes, of the documents whose ``mark``
-    the filter ``wanted`` may have."""
+    the filter ``wanted`` may have. Half of each hash is kept. A count is wrong
+    only if two shingles of a pair share it, once in thousands of pairs, and
+    decides only where the pair is one shingle from the limit."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             batch = batch.filter(pa.array(bit_filter.may_have(wanted, batch.column("mark").to_numpy())))
             hashes, first = shingle_sets(batch.column("text"), shingle)
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
             packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
 
@@ -149,8 +152,9 @@ def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle:
     pairs = spark.read.parquet(f"{path}/pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     wanted = bit_filter.build(asked.select(F.xxhash64("doc").alias("mark")), "mark")
-    _sets(source, wanted, shingle, kind).join(asked, "doc", "left_semi").dropDuplicates(["doc"]).write.parquet(f"{path}/sets")
+    _sets(source, wanted, shingle, kind).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
+    common = np.unique(common >> np.uint64(32))
 
     def similar(a: np.ndarray, b: np.ndarray) -> bool:
         if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -165,7 +169,7 @@ def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [[np.frombuffer(x, dtype=np.uint64) for x in batch.column(c).to_pylist()] for c in ("of_a", "of_b")]
+            sides = [[np.unique(np.frombuffer(x, dtype=np.uint32)).astype(np.uint64) for x in batch.column(c).to_pylist()] for c in ("of_a", "of_b")]
             keep = pa.array([similar(a, b) for a, b in zip(*sides, strict=True)], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 

@@ -104,6 +104,5 @@ def bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text they give."""
-    ids = chunk_encoding.encode(_read(spark, tables_dir, "documents"), tokenizer_path())
-    both = chunk_encoding.decode(ids, tokenizer_path())
+    both = chunk_encoding.encode(_read(spark, tables_dir, "documents"), tokenizer_path(), back=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
