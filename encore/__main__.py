@@ -6,13 +6,16 @@
     python -m encore ingest --tables /data/music --history /data/history [--late keep]
 
 ``run`` writes the job's result as Parquet to ``--output`` when given, and
-otherwise prints its first ``--show`` rows.
+otherwise prints its first ``--show`` rows. Reports over the past 30 days end
+now, or at ``--as-of``.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from datetime import datetime, timezone
 
 from encore.plans import dashboard, feed, ingest, recommend, reports
 from encore.session import build_session
@@ -47,6 +50,18 @@ JOBS = {
 }
 
 
+def _instant(text: str) -> datetime:
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+
+
+def report_time(job: str, as_of: datetime | None) -> dict[str, datetime]:
+    """The ``as_of`` argument of jobs that have one: the given time, or now."""
+    if "as_of" not in inspect.signature(JOBS[job]).parameters:
+        return {}
+    return {"as_of": as_of or datetime.now(timezone.utc)}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run the command."""
     parser = argparse.ArgumentParser(prog="encore", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -56,13 +71,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--as-of", type=_instant, help="when 30-day reports end, e.g. 2024-12-31T00:00 (UTC; default: now)")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     load = sub.add_parser("ingest", help="load the play feed of --tables into a history table")
     load.add_argument("--tables", required=True)
     load.add_argument("--history", required=True, help="history table folder (created if absent)")
     load.add_argument("--late", choices=("drop", "keep"), default="drop")
-    load.add_argument("--batch-id", help="stable id, so a retried run resumes the same batch")
+    load.add_argument("--batch-id", help="stable id, so a retried run resumes the same batch (default: from the polls)")
     load.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -73,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(f"encore-{args.command}", args.master)
     if args.command == "run":
-        result = JOBS[args.job](spark, args.tables)
+        result = JOBS[args.job](spark, args.tables, **report_time(args.job, args.as_of))
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:
@@ -81,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     loaded = ingest.load_play_feed(
         spark, tables.play_feed(spark, args.tables), tables.artists(spark, args.tables), args.history,
-        late=args.late, batch_id=args.batch_id,
+        late=args.late, batch_id=args.batch_id or ingest.batch_name(tables.play_feed(spark, args.tables)),
     )
     print(f"rows added: {loaded.rows_added}; invalid items set aside: {loaded.invalid_items}")
     return 0

@@ -5,9 +5,8 @@ late when it is not later than the listener's newest stored play (the
 high-water mark), and new otherwise. Loads keep each key's first play in feed
 order and, by default, drop late plays.
 
-Only history partitions that can matter are read: keys are checked from the
-batch's earliest ``play_date`` onwards (older plays cannot share a key), and
-marks are read from recent partitions, reaching further back only for
+Only history partitions that can matter are read: keys are checked on the
+batch's own play dates (others cannot share a key), and marks are read from recent partitions, reaching further back only for
 listeners who have no recent stored plays.
 """
 
@@ -42,6 +41,14 @@ def history_since_batch(history: DataFrame, plays: DataFrame) -> DataFrame:
     return history.where(F.col("play_date") >= earliest)
 
 
+def history_on_batch_dates(history: DataFrame, plays: DataFrame) -> DataFrame:
+    """History rows of the batch's play dates, the only ones that can share a
+    key with it. Spark evaluates the set of dates first and reads no other
+    partition."""
+    dates = plays.select(F.collect_set("play_date")).scalar()
+    return history_since_batch(history, plays).where(F.array_contains(dates, F.col("play_date")))
+
+
 def stored_marks(history: DataFrame) -> DataFrame:
     """Newest stored play per listener, as ``_stored_mark``."""
     return history.groupBy("user_id").agg(F.max("played_at").alias("_stored_mark"))
@@ -131,10 +138,10 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
         # Every kept play is later than the listener's newest stored play, so
         # none can be stored already; only the marks were read.
         return candidates
-    stored_keys = history_since_batch(history, plays).select(*KEY, "play_date")
+    stored_keys = history_on_batch_dates(history, plays).select(*KEY, "play_date")
     return candidates.join(stored_keys, [*KEY, "play_date"], "left_anti")
 
 
 def not_stored(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Rows whose key is absent from the history (only the batch's dates are read)."""
-    return rows.join(history_since_batch(history, rows).select(*KEY, "play_date"), [*KEY, "play_date"], "left_anti")
+    return rows.join(history_on_batch_dates(history, rows).select(*KEY, "play_date"), [*KEY, "play_date"], "left_anti")

@@ -106,6 +106,14 @@ def load_items(
     )
 
 
+def batch_name(feed: DataFrame) -> str:
+    """A batch id made of the feed's polls. A load that stopped halfway and is
+    run again over the same polls gets the same id, and so resumes."""
+    polls = feed.select("poll_id", "user_id", "polled_at").distinct()
+    row = polls.agg(F.count(F.lit(1)).alias("polls"), F.expr("bit_xor(xxhash64(poll_id, user_id, polled_at))").alias("mark")).first()
+    return f"{row.polls}-{(row.mark or 0) & (1 << 64) - 1:016x}"
+
+
 def load_play_feed(
     spark: SparkSession, feed: DataFrame, artists: DataFrame, history_path: str, **options
 ) -> LoadResult:
@@ -149,7 +157,7 @@ def backfill_track_ids(
     smallest matching track id wins. Returns one row per play that lacked a
     track id.
 
-    Only partitions holding such plays are rewritten, from a staged copy of
+    Only partitions with a matched play are rewritten, from a staged copy of
     their new contents. A rerun with the same ``run_id`` re-applies that
     staged copy instead of recomputing from a half-rewritten table.
     """
@@ -174,12 +182,13 @@ def backfill_track_ids(
             F.coalesce("artist_id", "_match._first_artist").alias("artist_id"),
             "artist_name", "genres", "duration_seconds", "played_at_local", "play_date",
         )
-        dates = legacy.select("play_date").distinct()
-        untouched = stored.where(F.col("track_id").isNotNull()).join(dates, "play_date", "left_semi")
         updated.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(updates_path)
         staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
-        new_partitions = staged_updates.unionByName(untouched.select(*schemas.HISTORY_COLUMNS))
-        new_partitions.write.mode("overwrite").parquet(partitions_path)
+        # Only dates on which a play was matched change.
+        dates = staged_updates.where(F.col("track_id").isNotNull()).select("play_date").distinct()
+        untouched = stored.where(F.col("track_id").isNotNull()).select(*schemas.HISTORY_COLUMNS)
+        new_partitions = staged_updates.unionByName(untouched).join(dates, "play_date", "left_semi")
+        new_partitions.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(partitions_path)
     history_io.replace_partitions(spark.read.schema(schemas.HISTORY).parquet(partitions_path), history_path)
     staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
     return staged_updates.select("user_id", "played_at", "track_id", "artist_id")

@@ -37,12 +37,6 @@ FEED_PAYLOADS = T.StructType([
 
 CORRUPT_BODY = "_corrupt_body"
 
-# What the library reads from a poll response body; unknown fields are ignored.
-PAYLOAD_BODY = T.StructType([
-    T.StructField("items", T.ArrayType(FEED_ITEM)),
-    T.StructField(CORRUPT_BODY, T.StringType()),
-])
-
 ARTISTS = T.StructType([
     T.StructField("artist_id", T.StringType()),
     T.StructField("artist_name", T.StringType()),

@@ -28,14 +28,15 @@ def init_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_history(rows: DataFrame, path: str) -> None:
-    """Append history-shaped rows, one folder per play date."""
-    rows.select(*schemas.HISTORY_COLUMNS).write.mode("append").partitionBy("play_date").parquet(path)
+    """Append history-shaped rows, one folder per play date. Rows are first
+    rebalanced by date, so a date gets few files, and a large one several."""
+    rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
     """Replace exactly the play-date partitions present in ``rows``."""
     (
-        rows.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite")
+        rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "play_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date").parquet(path)
     )

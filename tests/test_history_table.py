@@ -6,6 +6,7 @@ import os
 from datetime import datetime, timezone
 
 from encore import schemas
+from encore.operators import incremental
 from encore.plans import ingest
 from encore.sources import history as history_io
 
@@ -59,3 +60,47 @@ def test_backfill_rerun_with_same_id_reapplies_staged_partitions(spark, scratch_
     again = ingest.backfill_track_ids(spark, path, tracks, artists, run_id="r1")
     assert [r.track_id for r in first.collect()] == [r.track_id for r in again.collect()] == ["t3"]
     assert [(r.track_id, r.artist_id) for r in history_io.read_history(spark, path).collect()] == [("t3", "a1")]
+
+
+def _files(path):
+    return sorted(os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet"))
+
+
+def test_backfill_leaves_dates_without_a_match_alone(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    rows = [_row(1, 1, None, "Home", None, "X"), _row(1, 2, "t9", "Other", "a1", "X")]
+    unmatched = datetime(2024, 1, 6, 1, tzinfo=timezone.utc)
+    rows.append((1, unmatched, None, "Local file", None, None, "", 1, "x", unmatched.date()))
+    history_io.append_history(spark.createDataFrame(rows, schemas.HISTORY), path)
+    tracks = spark.createDataFrame([("t3", "Home", ["a1"], 1)], schemas.TRACKS)
+    artists = spark.createDataFrame([("a1", "X", [])], schemas.ARTISTS)
+    before = _files(path)
+    ingest.backfill_track_ids(spark, path, tracks, artists)
+    after = _files(path)
+    assert {f for f in before if "2024-01-06" in f} == {f for f in after if "2024-01-06" in f}
+    assert {f for f in before if "2024-01-05" in f}.isdisjoint(after)
+    assert history_io.read_history(spark, path).count() == 3
+    # A second run finds nothing more to match.
+    ingest.backfill_track_ids(spark, path, tracks, artists)
+    assert _files(path) == after
+
+
+def test_appends_write_few_files_per_date(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    rows = [_row(user, 1 + user % 20, "t", "T", "a", "A") for user in range(400)]
+    history_io.append_history(spark.createDataFrame(rows, schemas.HISTORY).repartition(40), path)
+    assert len(_files(path)) <= 2
+
+
+def test_key_violations_finds_duplicates(spark):
+    rows = [_row(1, 1, "t", "T", "a", "A"), _row(1, 1, "u", "U", "a", "A"), _row(2, 1, "t", "T", "a", "A")]
+    found = incremental.key_violations(spark.createDataFrame(rows, schemas.HISTORY)).collect()
+    assert [(r.user_id, r.copies) for r in found] == [(1, 2)]
+
+
+def test_replay_check_reads_only_the_batch_dates(spark):
+    days = [datetime(2024, 1, d, tzinfo=timezone.utc) for d in (1, 2, 3)]
+    stored = spark.createDataFrame([(1, d, None, "T", None, None, "", 1, "x", d.date()) for d in days], schemas.HISTORY)
+    batch = stored.where("play_date != '2024-01-02'")
+    read = incremental.history_on_batch_dates(stored, batch).select("play_date").collect()
+    assert sorted(r.play_date.day for r in read) == [1, 3]

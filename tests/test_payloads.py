@@ -49,3 +49,24 @@ def test_payload_load_quarantines_and_appends(spark, scratch_dir):
     rows = {r.track_id: r for r in result.added.collect()}
     assert (rows["t1"].artist_id, rows["t1"].genres) == ("a1", "pop")
     assert (rows["t2"].artist_id, rows["t2"].genres) == (None, "")
+
+
+def test_a_badly_typed_field_costs_only_itself(spark, scratch_dir):
+    body = (
+        '{"items": [{"played_at": "2024-12-26T10:00:00Z", "track": {"id": "t1", "name": "A", "duration_ms": 1000.5}},'
+        ' {"played_at": "2024-12-26T09:00:00Z", "track": {"id": "t2", "duration_ms": "x", "artists": {"id": "a"}}},'
+        ' {"played_at": "2024-12-26T08:00:00Z", "track": "lost"}, "odd", null,'
+        ' {"played_at": "2024-12-26T07:00:00Z", "track": {"id": "t3", "duration_ms": 7, "artists": []}}]}'
+    )
+    parsed = ingest.parse_payload_table(spark, _raw(spark, [body]), os.path.join(scratch_dir, "quarantine"))
+    items = {r.item_pos: r for r in parsed.items.collect()}
+    assert [items[n].track_id for n in range(6)] == ["t1", "t2", None, None, None, "t3"]
+    assert [items[n].duration_ms for n in range(6)] == [None] * 5 + [7]
+    assert items[5].artist_ids == [] and items[1].artist_ids is None
+    assert items[2].played_at == "2024-12-26T08:00:00Z"
+
+
+def test_anything_but_one_json_object_is_malformed(spark, scratch_dir):
+    bodies = [EMPTY_ITEMS + " junk", EMPTY_ITEMS + "]", EMPTY_ITEMS + "}", EMPTY_ITEMS + EMPTY_ITEMS, EMPTY_ITEMS + "], [1", "{'items': []}", '{"items": [], "limit": NaN}']
+    parsed = ingest.parse_payload_table(spark, _raw(spark, bodies), os.path.join(scratch_dir, "quarantine"))
+    assert {r.poll_id: r.reason for r in parsed.rejected.collect()} == {n: "malformed" for n in range(1, len(bodies) + 1)}
