@@ -36,6 +36,7 @@ from encore.session import fresh_path
 ORDERS = 3
 COMMON_SHARE = 5_000  # a shingle is common if one document in so many has it
 LEAST_COMMON = 10
+WIDE = 64  # longs of the sketches that candidates are compared by before their sets
 STRETCH = 4 << 20  # bytes of text in which repeated shingles are counted
 PARITY = [f"p{n}" for n in range(8)]  # 64 bits each
 
@@ -60,14 +61,14 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[new], np.searchsorted(of[new], np.arange(len(sizes) + 1))
 
 
-def _parities(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set, whether the number of its shingles in each of 512 parts of
-    all shingles is odd. Two sets differ in a shingle at least for each bit
-    that is different."""
-    bits, texts = 64 * len(PARITY), len(first) - 1
+def _parities(hashes: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
+    """For each set, one bit for each part of all shingles: whether the number
+    of its shingles there is odd. Two sets differ in a shingle at least for
+    each bit that is different."""
+    bits, texts = 64 * longs, len(first) - 1
     of = np.repeat(np.arange(texts), np.diff(first))
     counts = np.bincount(of * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, len(PARITY))
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, longs)
 
 
 def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
@@ -84,7 +85,7 @@ def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
                 pa.array(np.append(0, np.full(batch.num_rows, often.sum())).astype(np.int32)),
                 pa.StructArray.from_arrays([pa.array(seen[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"]),
             )
-            parities = [pa.array(column) for column in _parities(hashes, first).T.copy()]
+            parities = [pa.array(column) for column in _parities(hashes, first, len(PARITY)).T.copy()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(np.diff(first)), *map(pa.array, digest), *parities, common], ["doc", "size", "digest", "digest2", *PARITY, "often"]
             )
@@ -126,9 +127,9 @@ def _prefix_rows(source: DataFrame, common: np.ndarray, shingle: int, percent: i
     return source.mapInArrow(task, f"doc {kind}, shingle long")
 
 
-def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> DataFrame:
-    """``doc`` and its set, as packed hashes, of the documents whose ``mark``
-    the filter ``wanted`` may have. Half of each hash is kept. A count is wrong
+def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str, sketches: bool) -> DataFrame:
+    """``doc`` and its set, as packed hashes or as a wide parity sketch, of the
+    documents whose ``mark`` the filter ``wanted`` may have. Half of each hash is kept. A count is wrong
     only if two shingles of a pair share it, once in thousands of pairs, and
     decides only where the pair is one shingle from the limit."""
 
@@ -136,6 +137,11 @@ def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> Dat
         for batch in slices(batches):
             batch = batch.filter(pa.array(bit_filter.may_have(wanted, batch.column("mark").to_numpy())))
             hashes, first = shingle_sets(batch.column("text"), shingle)
+            if sketches:
+                sizes = np.diff(first).astype(np.int64)[:, None]
+                packed = [row.tobytes() for row in np.hstack([sizes, _parities(hashes, first, WIDE)])]
+                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
+                continue
             hashes = (hashes >> np.uint64(32)).astype(np.uint32)
             packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
@@ -143,22 +149,41 @@ def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> Dat
     return source.withColumn("mark", F.xxhash64("doc")).mapInArrow(task, f"doc {kind}, shingles binary")
 
 
-def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str, path: str) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar. A pair whose
-    prefixes are apart under any of the orders is dropped before its sets are
-    compared. Only sets of documents in ``pairs`` are stored and shuffled."""
+def _compared(pairs: DataFrame, source: DataFrame, similar: Callable[[bytes, bytes], bool], shingle: int, kind: str, path: str, sketches: bool) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets, or sketches of them, are
+    ``similar``. Only those of documents in ``pairs`` are stored and shuffled."""
     spark = source.sparkSession
-    pairs.write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     wanted = bit_filter.build(asked.select(F.xxhash64("doc").alias("mark")), "mark")
-    _sets(source, wanted, shingle, kind).write.parquet(f"{path}/sets")
+    _sets(source, wanted, shingle, kind, sketches).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):  # a few sets at a time
+                part = batch.slice(at, 500)
+                sides = part.column("of_a").to_pylist(), part.column("of_b").to_pylist()
+                yield part.select(["a", "b"]).filter(pa.array([similar(a, b) for a, b in zip(*sides, strict=True)], pa.bool_()))
+
+    with_a = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
+    with_both = with_a.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
+    with_both.select("a", "b", "of_a", "of_b").mapInArrow(task, f"a {kind}, b {kind}").write.parquet(f"{path}/kept")
+    return spark.read.parquet(f"{path}/kept")
+
+
+def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str, path: str) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are similar. Wide sketches drop
+    most others before any set is read. Of the rest, a pair whose prefixes are
+    apart under any of the orders is dropped before its sets are compared."""
     common = np.unique(common >> np.uint64(32))
 
-    def similar(a: np.ndarray, b: np.ndarray) -> bool:
-        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-            return False
+    def close(a: bytes, b: bytes) -> bool:
+        (size_a, *_), (size_b, *_) = one, other = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+        apart = int(np.bitwise_count((one[1:] ^ other[1:]).view(np.uint64)).sum())
+        return (100 + percent) * apart <= (100 - percent) * int(size_a + size_b)
+
+    def similar(a: bytes, b: bytes) -> bool:
+        a, b = (np.unique(np.frombuffer(x, dtype=np.uint32)).astype(np.uint64) for x in (a, b))
         both, first = np.append(a, b), np.array([0, len(a), len(a) + len(b)])
         for order in range(1, ORDERS):
             chosen, of = _prefixes(both, first, common, order, percent)
@@ -167,16 +192,10 @@ def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle:
         shared = len(both) - len(np.unique(both))
         return 100 * shared >= percent * (len(both) - shared)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [[np.unique(np.frombuffer(x, dtype=np.uint32)).astype(np.uint64) for x in batch.column(c).to_pylist()] for c in ("of_a", "of_b")]
-            keep = pa.array([similar(a, b) for a, b in zip(*sides, strict=True)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-
-    with_a = pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a")), "a")
-    with_both = with_a.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b")), "b")
-    with_both.select("a", "b", "of_a", "of_b").mapInArrow(task, f"a {kind}, b {kind}").write.parquet(f"{path}/links")
-    return spark.read.parquet(f"{path}/links")
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = source.sparkSession.read.parquet(f"{path}/pairs")
+    near = _compared(pairs, source, close, shingle, kind, f"{path}/near", True)
+    return _compared(near, source, similar, shingle, kind, f"{path}/links", False)
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
