@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.text_arrays import slices
+from encore.session import fresh_path
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -96,7 +97,9 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int =
     then kind) of each document. A null or empty text has none. Rows that
     repeat a key with different texts share their linked spans; a row without
     a key has only strong ones."""
-    found = find_parts(docs, key, text).withColumnRenamed(key, "key")
+    spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "secrets")
+    find_parts(docs, key, text).withColumnRenamed(key, "key").write.parquet(path)
+    found = spark.read.parquet(path)  # read twice below; the texts are searched once
     single = found.where(F.size("parts") > 1).select("key", F.inline("parts"))
     linked = link_parts(single, scope).groupBy("key").agg(F.collect_set("span").alias("linked"))
     rank = lambda span: F.array_position(F.array(*map(F.lit, KINDS)), span["kind"])
