@@ -39,6 +39,7 @@ LEAST_COMMON = 10
 WIDE = 64  # longs of the sketches that candidates are compared by before their sets
 STRETCH = 4 << 20  # bytes of text in which repeated shingles are counted
 PARITY = [f"p{n}" for n in range(8)]  # 64 bits each
+LONG_SET = 1_024  # shingles; the parity sketch says too little about larger sets
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +72,19 @@ def _parities(hashes: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, longs)
 
 
+def _long_sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A parity sketch of about half a bit for each shingle, up to ``WIDE``
+    longs, of each set above ``LONG_SET``; null for others."""
+    rows: list[np.ndarray | None] = [None] * (len(first) - 1)
+    for i in np.flatnonzero(np.diff(first) > LONG_SET).tolist():
+        part = hashes[first[i] : first[i + 1]]
+        longs = min(1 << (len(part) - 1).bit_length() - 7, WIDE)
+        rows[i] = _parities(part, np.array([0, len(part)]), longs)[0]
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
 def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
-    """``doc``, ``size``, ``digest`` (128 bits) and parity sketch of each set,
+    """``doc``, ``size``, ``digest`` (128 bits) and parity sketches of each set,
     and the shingles that a stretch of documents has more than once."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +99,11 @@ def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
             )
             parities = [pa.array(column) for column in _parities(hashes, first, len(PARITY)).T.copy()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(np.diff(first)), *map(pa.array, digest), *parities, common], ["doc", "size", "digest", "digest2", *PARITY, "often"]
+                [batch.column("doc"), pa.array(np.diff(first)), *map(pa.array, digest), *parities, _long_sketches(hashes, first), common],
+                ["doc", "size", "digest", "digest2", *PARITY, "long_sketch", "often"],
             )
 
-    schema = f"doc {kind}, size long, digest long, digest2 long, {', '.join(f'{p} long' for p in PARITY)}, often array<struct<shingle:long,times:long>>"
+    schema = f"doc {kind}, size long, digest long, digest2 long, {', '.join(f'{p} long' for p in PARITY)}, long_sketch array<long>, often array<struct<shingle:long,times:long>>"
     return source.mapInArrow(task, schema)
 
 
@@ -248,16 +261,33 @@ def _hub_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     return near.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
 
 
+def _long_may_link(percent: int) -> Column:
+    """False for pairs of long sets whose long sketches are too different. The
+    halves of a sketch, one laid over the other, are the sketch of half length,
+    so that sets on both sides of a length's limit can be compared."""
+
+    def folded(one: str, other: str) -> str:
+        half = f"size({other})"
+        halves = f"zip_with(slice({one}, 1, {half}), slice({one}, {half} + 1, {half}), (x, y) -> x ^ y)"
+        return f"if(size({one}) = 2 * {half}, {halves}, {one})"
+
+    sketches = f"{folded('long_sketch', 'long_sketch_a')}, {folded('long_sketch_a', 'long_sketch')}"
+    apart = f"aggregate(zip_with({sketches}, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)"
+    return F.expr(f"{100 + percent} * coalesce({apart}, 0) <= {100 - percent} * (size + size_a)")
+
+
 def _open_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket's documents that are in different components.
     The documents of a bucket's largest component are only paired with the
-    others, never gone through with each other."""
+    others, never gone through with each other. Long documents that quote the
+    same passages meet in many buckets, so their long sketches are compared
+    there, before a pair is formed."""
     sizes = buckets.groupBy("shingle", "component").count()
     main = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
     mixed = buckets.join(main.select("shingle", F.col("main.component").alias("main")), "shingle").join(sketches, "doc")
-    rest = mixed.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "size", *PARITY)])
+    rest = mixed.where("component != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("doc", "component", "size", *PARITY, "long_sketch")])
     once = (F.col("component") == F.col("main")) | (F.col("doc") > F.col("doc_a"))
-    apart = (F.col("component") != F.col("component_a")) & once & _may_link(str, lambda c: f"{c}_a", percent)
+    apart = (F.col("component") != F.col("component_a")) & once & _may_link(str, lambda c: f"{c}_a", percent) & _long_may_link(percent)
     return rest.join(mixed, "shingle").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
 
 
@@ -298,7 +328,8 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str =
 
     near = _verified(_hub_pairs(buckets, sketches, percent), source, common, shingle, percent, kind, f"{path}/hubs")
     labelled = _labelled(buckets, near, f"{path}/first")
-    rest = _verified(_open_pairs(labelled, sketches, percent), source, common, shingle, percent, kind, f"{path}/rest")
+    long_sets = profiles.where("long_sketch is not null").select("doc", "size", *PARITY, "long_sketch").dropDuplicates(["doc", "size", *PARITY])
+    rest = _verified(_open_pairs(labelled, sketches.join(long_sets, ["doc", "size", *PARITY], "left"), percent), source, common, shingle, percent, kind, f"{path}/rest")
     links = near.union(rest)
 
     linked = _labelled(classes.withColumnRenamed("one", "doc"), links, f"{path}/components").select(*sets, "component")

@@ -37,6 +37,22 @@ def test_components_match_all_pairs(odd_docs, odd_texts, percent, size):
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(plain.shingles(t, size)) for i, t in odd_texts.items()}
 
 
+def test_long_sets_match_all_pairs(spark):
+    """Made-up texts on both sides of the sizes at which sketches get longer.
+    Some are near copies, others share only a passage."""
+    pick, texts = random.Random(5), {}
+    for group, length in enumerate([1_020, 1_100, 2_040, 2_100, 4_090, 4_500]):
+        words = [f"{group}.{n}" for n in range(length)]
+        for copy, edits in enumerate([0, 8, 14, 20, 40, 80]):
+            changed = list(words)
+            for at in pick.sample(range(length), edits * length // 1_000):
+                changed[at] = f"new{group}.{copy}.{at}"
+            texts[10 * group + copy] = " ".join(changed + [f"grown{n}" for n in range(40 * copy)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_copies.components(docs, 85, 4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == plain.components(texts, 85, 4)
+
+
 @pytest.mark.parametrize("block", [1_000, 3])
 def test_passages_and_bytes_match_brute_force(odd_docs, odd_texts, monkeypatch, block):
     monkeypatch.setattr(repeats, "BLOCK", block)  # small blocks: anchors are compared piecewise
