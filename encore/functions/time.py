@@ -53,6 +53,13 @@ def utc_date(ts: Column | str) -> Column:
     return _epoch_date(F.unix_seconds(_col(ts)))
 
 
+def local_month_and_hour(ts: Column | str, zone: str = DEFAULT_ZONE) -> tuple[Column, Column]:
+    """First day of the month and hour of the day of the wall time in ``zone``."""
+    local = F.unix_seconds(F.from_utc_timestamp(_col(ts), zone))
+    month = F.trunc(_epoch_date(local), "month")
+    return month, F.floor(F.pmod(local, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+
+
 def local_wall_text(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time in ``zone`` as ``yyyy-MM-dd | HH:mm:ss``.
 

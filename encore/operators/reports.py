@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.time import DEFAULT_ZONE, timestamp_literal, window_cutoff
+from encore.functions.time import DEFAULT_ZONE, local_month_and_hour, timestamp_literal, window_cutoff
 from encore.functions.units import seconds_to_hms
 from encore.operators.ranking import recent_plays, top_k
 
@@ -123,3 +123,12 @@ REPORT_LABELS = {
 def label_report(report: DataFrame) -> DataFrame:
     """Rename report columns to their display names."""
     return report.withColumnsRenamed({k: v for k, v in REPORT_LABELS.items() if k in report.columns})
+
+
+def listening_trends(history: DataFrame) -> DataFrame:
+    """Plays and listening time per listener, local month and local hour of the
+    day. Summed over hours it is a monthly trend, over months a daily pattern."""
+    month, hour = local_month_and_hour("played_at")
+    return history.groupBy("user_id", month.alias("month"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("streams"), F.sum("duration_seconds").alias("total_time")
+    )

@@ -34,9 +34,11 @@ from encore.sources.storage import is_committed
 
 @dataclass
 class LoadResult:
-    """What one load did. ``added`` reads the batch's staged rows."""
+    """What one load did. ``added`` reads the batch's staged rows, ``appended``
+    those that this call wrote: fewer if it resumed a load that had stopped."""
 
     added: DataFrame
+    appended: DataFrame
     rows_added: int
     rejected_items: DataFrame
     invalid_items: int
@@ -73,13 +75,9 @@ def load_items(
     rejected_path = os.path.join(quarantine, "items", f"batch={batch_id}")
 
     history_io.init_history(spark, history_path)
-    invalid = None
     resumed = is_committed(spark, added_path)
     if not resumed:
-        counted = Observation(f"rejected-{batch_id}")
-        rejected_rows = feed_ops.rejected_items(items).observe(counted, F.count(F.lit(1)).alias("rows"))
-        rejected_rows.write.mode("overwrite").parquet(rejected_path)
-        invalid = int(counted.get.get("rows", 0))
+        feed_ops.rejected_items(items).write.mode("overwrite").parquet(rejected_path)
         # The batch's valid plays are written once and read back, so the
         # feed is scanned and exploded once however often the load uses them.
         plays_path = os.path.join(stage, "plays")
@@ -91,17 +89,21 @@ def load_items(
         to_add.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(added_path)
 
     staged = spark.read.schema(schemas.HISTORY).parquet(added_path)
-    observed = Observation(f"load-{batch_id}")
     # Rows staged by this call were checked against the history just now; a
     # resumed batch may already be partly appended, so it is checked again.
-    fresh = incremental.not_stored(staged, history_io.read_history(spark, history_path)) if resumed else staged
-    history_io.append_history(fresh.observe(observed, F.count(F.lit(1)).alias("rows")), history_path)
+    fresh = staged
+    if resumed:
+        missing_path = os.path.join(stage, f"resumed-{uuid.uuid4().hex}")
+        incremental.not_stored(staged, history_io.read_history(spark, history_path)).write.parquet(missing_path)
+        fresh = spark.read.schema(schemas.HISTORY).parquet(missing_path)
+    history_io.append_history(fresh, history_path)
     rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path)
     return LoadResult(
         added=staged,
-        rows_added=int(observed.get.get("rows", 0)),
+        appended=fresh,
+        rows_added=fresh.count(),  # a stored table: only its files' row counts are read
         rejected_items=rejected,
-        invalid_items=rejected.count() if invalid is None else invalid,
+        invalid_items=rejected.count(),
         staging_path=stage,
     )
 

@@ -39,6 +39,11 @@ def trailing_window_exact(spark: SparkSession, tables_dir: str, as_of: datetime
     return _window(spark, tables_dir, as_of, exact=True)
 
 
+def listening_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's plays and listening time by month and hour of the day."""
+    return reports.listening_trends(_history(spark, tables_dir))
+
+
 def top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time top 50 (artist, title) pairs by plays, with listening time."""
     return reports.top_songs(_history(spark, tables_dir), k=50)

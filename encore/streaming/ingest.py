@@ -86,7 +86,8 @@ def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 
 
 def _record(spark: SparkSession, root: str, batch_id: int, result: ingest.LoadResult) -> None:
-    row = [(int(batch_id), result.rows_added, result.invalid_items)]
+    # All staged rows: a replayed batch appends only what its first run had not.
+    row = [(int(batch_id), result.added.count(), result.invalid_items)]
     frame = spark.createDataFrame(row, "batch_id long, rows_added long, invalid_items long")
     frame.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
 
