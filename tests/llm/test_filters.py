@@ -40,6 +40,23 @@ def test_leaks_follow_templates(spark, odd_docs, no_docs):
     assert template_leaks.find_leaks(odd_docs, items.limit(0)).isEmpty()
 
 
+def _leaks(spark, items, docs):
+    """The items found in each text; items and texts are numbered from 0."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = {r.doc_id: r["items"] for r in template_leaks.find_leaks(docs, items).collect()}
+    return [found.get(i, []) for i in range(docs.count())]
+
+
+def test_leaks_in_numbered_lists(spark):
+    item = "120 passengers board the slow train at noon and later on the same day all 120 passengers leave it at the last stop"
+    changed = item.replace("120", "75")
+    half = item.replace("all 120", "all 76")  # the first words are an exact copy
+    assert _leaks(spark, [item], [item, "7. " + item, "6\n" + item, "7. " + changed, half]) == [[0]] * 5
+    listed = "Add the numbers 3, 5, 7, 9 and then write the sum of them on the board"
+    assert _leaks(spark, [listed], [listed.replace("3, 5, 7, 9", "2, 4")]) == [[0]]
+
+
 def test_secrets(spark, odd_docs, no_docs):
     # All credentials here are made up for the test.
     weak = "Xk29fLmQ72vTzR81pW"
