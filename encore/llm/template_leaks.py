@@ -35,6 +35,7 @@ NUMBER, NAME, UNIT = (np.uint64(x) for x in mix(np.array([11, 12, 13])))
 
 # Words end at white space and ASCII punctuation.
 _BETWEEN = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+_MARKS = _BETWEEN & np.array([not chr(b).isspace() for b in range(256)])
 _IN_NUMBER = np.frombuffer(b",.:/", dtype=np.uint8)
 
 
@@ -51,21 +52,24 @@ def _readings(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     data = np.append(words.data, np.uint8(0))
     initial, second = data[words.start], data[words.start + 1]
     number = (initial >= 0x30) & (initial <= 0x39)
-    # A name is capitalised with one space before it, so inside a sentence.
     same_text = np.append(False, words.text[1:] == words.text[:-1])
     one_byte = np.append(False, words.start[1:] - words.end[:-1] == 1) & same_text
     before = data[words.start - 1]
-    adjoins = one_byte & (before == 0x20)
-    name = adjoins & (initial >= 0x41) & (initial <= 0x5A) & ((second >= 0x61) & (second <= 0x7A) | (second >= 0x80))
-    unit = adjoins & np.append(False, number[:-1]) & np.isin(codes, _UNITS)
-    kinds = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
-    # "12,500" and "Maria Lopez" are one value each. "3, 5 and 7" may be read
-    # as a list of any length, but the "7." before a question isn't part of it.
-    follows = same_text & np.append(False, (kinds[1:] == kinds[:-1]) & (kinds[1:] > 0))
-    for joined in (follows, follows & (~number | one_byte & np.isin(before, _IN_NUMBER))):
-        starts = np.flatnonzero(~joined)
-        values = runs_hash(codes, starts, np.append(starts[1:], len(codes)))
-        yield np.where(kinds[starts] > 0, kinds[starts], codes[starts]), values, starts, np.searchsorted(starts, words.first)
+    marks = np.append(0, np.cumsum(_MARKS[words.data]))
+    only_space = np.append(False, marks[words.start[1:]] == marks[words.end[:-1]]) & same_text
+    # A name is capitalised inside a sentence. One space before it shows that;
+    # a line break or more spaces may also stand before a new sentence.
+    for adjoins in (one_byte & (before == 0x20), only_space):
+        name = adjoins & (initial >= 0x41) & (initial <= 0x5A) & ((second >= 0x61) & (second <= 0x7A) | (second >= 0x80))
+        unit = adjoins & np.append(False, number[:-1]) & np.isin(codes, _UNITS)
+        kinds = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
+        # "12,500" and "Maria Lopez" are one value each. "3, 5, 7" may be read
+        # as a list of any length, but the "7." before a question isn't part of it.
+        follows = same_text & np.append(False, (kinds[1:] == kinds[:-1]) & (kinds[1:] > 0))
+        for joined in (follows, follows & (~number | one_byte & np.isin(before, _IN_NUMBER))):
+            starts = np.flatnonzero(~joined)
+            values = runs_hash(codes, starts, np.append(starts[1:], len(codes)))
+            yield np.where(kinds[starts] > 0, kinds[starts], codes[starts]), values, starts, np.searchsorted(starts, words.first)
 
 
 def _windows(reading: tuple[np.ndarray, ...], length: int, whole: bool, plain: bool) -> tuple[np.ndarray, ...]:

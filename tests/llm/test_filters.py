@@ -57,6 +57,14 @@ def test_leaks_in_numbered_lists(spark):
     assert _leaks(spark, [listed], [listed.replace("3, 5, 7, 9", "2, 4")]) == [[0]]
 
 
+def test_leaks_in_any_layout(spark):
+    item = "Before the long winter begins the baker Oskar counts every sack of flour in the cold cellar"
+    changed = item.replace("Oskar", "Maria Lopez")
+    layouts = [item.replace(" Oskar", "\nOskar"), item.replace(" Oskar", "  Oskar"), item.lower(), changed.replace(" Maria", "\n  Maria")]
+    assert _leaks(spark, [item], layouts) == [[0]] * 4
+    assert _leaks(spark, layouts[:1], [item, changed]) == [[0]] * 2
+
+
 def test_secrets(spark, odd_docs, no_docs):
     # All credentials here are made up for the test.
     weak = "Xk29fLmQ72vTzR81pW"
