@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from encore.llm import bit_filter
 from encore.llm.text_arrays import mix, runs_hash, slices, split_words, windows_hash
 
-WINDOW = 10  # template words; a shorter item is compared whole
-SHORTEST = 5  # items with fewer template words are too common to search for
-LITERALS = 0.6  # least share of a window that isn't placeholders
+WINDOW = 10  # words; a shorter item is compared whole
+# Templates of fewer words, or with a smaller share that isn't placeholders,
+# fit too many texts. Such items are found by their own words and values.
+SHORTEST = 5
+LITERALS = 0.6
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ton tons pound pounds ounce ounces "
@@ -103,7 +105,7 @@ def _rows(source: DataFrame, wanted: set[tuple[int, int]] | None, known: np.ndar
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for number, reading in enumerate(_readings(batch.column("text"))):
-                for length in range(SHORTEST, WINDOW + 1):
+                for length in range(SHORTEST if number else 1, WINDOW + 1):
                     if wanted is not None and (number, length) not in wanted:
                         continue
                     text, *places, hashes, begin, end, values = _windows(reading, length, wanted is None and length < WINDOW, number == 0)
@@ -127,9 +129,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``items`` (their ids) and ``n_windows`` (at how many words a window begins
     that it has in common with an item, summed over the items).
 
-    Null and empty texts match nothing, nor do items of fewer than
-    ``SHORTEST`` template words. Rows without a key or an item id are left
-    out. Rows that repeat a key are judged as one document.
+    Null texts and texts without words match nothing. An item of few words is
+    found wherever they follow one another; punctuation isn't compared. Rows
+    without a key or an item id are left out. Rows that repeat a key are
+    judged as one document.
     """
     items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).alias("key"), F.col(item_text).cast("string").alias("text"))
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

@@ -65,6 +65,12 @@ def test_leaks_in_any_layout(spark):
     assert _leaks(spark, layouts[:1], [item, changed]) == [[0]] * 2
 
 
+def test_leaks_of_short_and_numeric_items(spark):
+    items = ["What is 12 + 35?", "Convert 5 km, 3 hours, 8 kg and 9 days.", "Add 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11 and 12", "?!"]
+    docs = [f"Here is one: {item} Then go on." for item in items] + ["What is 12 + 36? Convert 5 km, 3 hours, 8 kg and 7 days."]
+    assert _leaks(spark, items, docs) == [[0], [1], [2], [], []]
+
+
 def test_secrets(spark, odd_docs, no_docs):
     # All credentials here are made up for the test.
     weak = "Xk29fLmQ72vTzR81pW"
