@@ -28,7 +28,7 @@ LEAST_ASSIGNED, LEAST_ACCESS = 8, 16
 # Parts of a credential that mean nothing alone.
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.I | re.A)
 ENDPOINT = re.compile(r"\b(?:[a-z]{2,12}://[A-Za-z0-9.-]+(?::\d+)?|host(?:name)?\x20*[:=]\x20*[A-Za-z0-9.-]+)", re.A)
-WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*\d)(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,128}(?![A-Za-z0-9+/_-])", re.A)
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*\d)(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])", re.A)
 
 SCOPE = 300  # characters between parts that belong together
 KINDS = ("assign", "access", "hex", "linked")
@@ -72,19 +72,21 @@ def find_parts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak secrets of ``parts`` (``key``, ``kind``, ``start``, ``end``) whose
-    complements begin within ``scope`` characters of them: a strong access id,
-    or both an identifier and an endpoint.
+    complements begin within ``scope`` characters of their start or end: a
+    strong access id, or both an identifier and an endpoint.
 
     The interval join meets on stretches of ``scope`` characters. A stretch
     holds few parts whatever the document's length, and a long document's
     stretches are spread over all tasks.
     """
-    stretch = F.floor(F.col("start") / scope)
-    secrets = parts.where("kind = 'secret'").select("key", "start", "end", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
+    stretch, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    # Nothing begins inside a secret, but for its last few characters.
+    near = F.array_distinct(F.concat(F.sequence(stretch - 1, stretch + 1), F.sequence(last - 1, last + 1)))
+    secrets = parts.where("kind = 'secret'").select("key", "start", "end", F.explode(near).alias("stretch"))
     others = parts.where("kind != 'secret'").select("key", "kind", F.col("start").alias("at"), stretch.alias("stretch"))
     return (
         secrets.join(others, ["key", "stretch"])
-        .where(F.abs(F.col("at") - F.col("start")) <= scope)
+        .where(F.col("at").between(F.col("start") - scope, F.col("end") + scope))
         .groupBy("key", "start", "end")
         .agg(F.collect_set("kind").alias("kinds"))
         .where(F.array_contains("kinds", "access") | (F.array_contains("kinds", "identifier") & F.array_contains("kinds", "endpoint")))

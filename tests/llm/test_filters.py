@@ -95,6 +95,15 @@ def test_secrets(spark, odd_docs, no_docs):
     assert secret_scan.scan(odd_docs).count() == odd_docs.count() and secret_scan.scan(no_docs).isEmpty()
 
 
+def test_long_secrets(spark):
+    # The credentials here are made up for the test.
+    long = "Xk29fLmQ72vTzR81pW" * 60
+    texts = [f"login: robot at db://store.example with {long} set", f"{long} for login: robot at db://store.example", f"AKIAABCDEFGHIJKL99 {long}", f"only {long} here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "linked"] for r in secret_scan.scan(docs).collect()}
+    assert found == {0: [long], 1: [long], 2: [long], 3: []}
+
+
 def test_shards_match_the_mixture(spark, no_docs, monkeypatch):
     monkeypatch.setattr(mixture_shards, "ROWS_PER_RANGE", 40)  # several ranges per source
     docs = spark.range(1_003).withColumnRenamed("id", "doc_id").withColumn("source", F.when(F.col("doc_id") % 3 == 0, "hot").when(F.col("doc_id") % 7 == 0, None).otherwise(F.concat(F.lit("s"), F.col("doc_id") % 5)))
