@@ -28,16 +28,23 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near
-    copies. Documents without an id stay."""
-    groups = near_copies.components(docs, SIMILAR_PERCENT, SHINGLE)
-    copies = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies. Ids may be null or repeated: each row is a document of its own."""
+    path = fresh_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)  # stored, so that a row keeps its number
+    groups = near_copies.components(rows, SIMILAR_PERCENT, SHINGLE, key="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    copies = groups.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items. Only their texts decide."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return docs.join(template_leaks.find_leaks(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_digest", F.sha2(F.col("text").cast("binary"), 256))
+    leaks = template_leaks.find_leaks(rows, benchmark, key="_digest").select("_digest")
+    return rows.join(leaks, "_digest", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.text_arrays import slices
@@ -51,9 +51,13 @@ def _parts(text: str, strong: list[tuple[str, int, int]]) -> list[tuple[str, int
     return secrets + found + [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
 
 
+def _digest(text: str) -> Column:
+    return F.sha2(F.col(text).cast("string").cast("binary"), 256)
+
+
 def find_parts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``strong`` spans and ``parts`` that need company, in code
-    points of the whole text."""
+    """``key``, ``digest`` of the text, ``strong`` spans and ``parts`` that need
+    company, in code points of the whole text."""
     kind = docs.select(key).schema[0].dataType.simpleString()
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -64,10 +68,10 @@ def find_parts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                 strong.append(found := _strong(value or ""))
                 parts.append(_parts(value or "", found))
             named = [[[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in rows] for rows in (strong, parts)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *[pa.array(x, type=span) for x in named]], ["key", "strong", "parts"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("digest"), *[pa.array(x, type=span) for x in named]], ["key", "digest", "strong", "parts"])
 
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    return source.mapInArrow(task, f"key {kind}, strong array<{SPAN}>, parts array<{SPAN}>").withColumnRenamed("key", key)
+    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), _digest(text).alias("digest"))
+    return source.mapInArrow(task, f"key {kind}, digest string, strong array<{SPAN}>, parts array<{SPAN}>").withColumnRenamed("key", key)
 
 
 def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -95,27 +99,28 @@ def link_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", scope: int = SCOPE) -> DataFrame:
-    """``key``, ``strong`` and ``spans`` (strong and linked ones, by start,
-    then kind) of each document. A null or empty text has none. Rows that
-    repeat a key with different texts share their linked spans; a row without
-    a key has only strong ones."""
+    """``key``, ``digest`` of the text, ``strong`` and ``spans`` (strong and
+    linked ones, by start, then kind) of each row. A null or empty text has
+    none. Keys may be null or repeated."""
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "secrets")
-    find_parts(docs, key, text).withColumnRenamed(key, "key").write.parquet(path)
+    # A number per row keeps rows apart that have no key or the same one.
+    find_parts(docs, key, text).withColumnRenamed(key, "key").withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     found = spark.read.parquet(path)  # read twice below; the texts are searched once
-    single = found.where(F.size("parts") > 1).select("key", F.inline("parts"))
-    linked = link_parts(single, scope).groupBy("key").agg(F.collect_set("span").alias("linked"))
+    single = found.where(F.size("parts") > 1).select(F.col("row").alias("key"), F.inline("parts"))
+    linked = link_parts(single, scope).groupBy(F.col("key").alias("row")).agg(F.collect_set("span").alias("linked"))
     rank = lambda span: F.array_position(F.array(*map(F.lit, KINDS)), span["kind"])
     keyed = lambda spans: F.transform(
         F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
         lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
     )
     every = F.concat("strong", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")))
-    return found.join(linked, "key", "left").select(F.col("key").alias(key), keyed(F.col("strong")).alias("strong"), keyed(every).alias("spans"))
+    return found.join(linked, "row", "left").select(F.col("key").alias(key), "digest", keyed(F.col("strong")).alias("strong"), keyed(every).alias("spans"))
 
 
 def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with each span of ``found`` (from ``scan``) replaced by
-    ``mark``. Overlapping spans give one mark."""
+    ``mark``. Overlapping spans give one mark. Spans are matched by key and
+    text, so keys may be null or repeated."""
     cut = F.aggregate(
         "_spans",
         F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
@@ -125,6 +130,7 @@ def redact(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "
         ),
         lambda done: F.concat(done["out"], F.substring(F.col(text), (done["at"] + 1).cast("int"), F.length(text))),
     )
-    spans = found.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("spans").alias("_spans")).dropDuplicates(["_key"])
-    joined = docs.join(spans, F.col(key) == F.col("_key"), "left")
+    spans = found.where(F.size("spans") > 0).select(F.col(key).alias("_key"), F.col("digest").alias("_digest"), F.col("spans").alias("_spans"))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (_digest(text) == F.col("_digest"))
+    joined = docs.join(spans.dropDuplicates(["_key", "_digest"]), same, "left")
     return joined.withColumn(text, F.when(F.col("_spans").isNotNull(), cut).otherwise(F.col(text))).select(*docs.columns)
