@@ -1,7 +1,8 @@
 """Deal documents into shards that all have the corpus's mixture of sources.
 
 Within its source a document gets a place in a seeded shuffle. That place as a
-fraction of the source's size orders the whole corpus, so each stretch of the
+fraction of the source's size, shifted around by a start of the source's own,
+orders the whole corpus, so each stretch of the
 order holds every source in proportion. Equal cuts of it are the shards.
 
 Places are counted in two steps. Rows fall into many small ranges of the sort
@@ -59,7 +60,9 @@ def mixture_shards(docs: DataFrame, shards: int, seed: int = 7, key: str = "doc_
     part = F.floor(F.col("shuffled") * ranges / HASH_SPAN)
     rows = _places(rows, ["source"], part, [F.col("shuffled"), F.col("key")], "place")
 
-    rows = rows.withColumn("fraction", (F.col("place") + 0.5) / F.col("in_source"))
+    # Each source begins elsewhere, or all sources of one row would meet at 0.5.
+    shift = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(HASH_SPAN)) / HASH_SPAN
+    rows = rows.withColumn("fraction", F.pmod((F.col("place") + 0.5) / F.col("in_source") + shift, F.lit(1.0)))
     part = F.floor(F.col("fraction") * F.ceil(F.col("total") / ROWS_PER_RANGE))
     rows = _places(rows, [], part, [F.col("fraction"), F.col("source"), F.col("key")], "position")
 

@@ -116,6 +116,12 @@ def test_shards_match_the_mixture(spark, no_docs, monkeypatch):
     assert mixture_shards.mixture_shards(no_docs, 4).isEmpty()
 
 
+def test_small_sources_are_in_all_shards(spark):
+    docs = spark.range(1_000).withColumnRenamed("id", "doc_id").withColumn("source", F.when(F.col("doc_id") < 400, F.concat(F.lit("site"), F.col("doc_id"))).otherwise("hot"))
+    small = Counter(r.shard for r in mixture_shards.mixture_shards(docs, 10).collect() if r.source != "hot")
+    assert min(small[n] for n in range(10)) >= 20
+
+
 def test_url_rules_and_model(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
     urls = [
