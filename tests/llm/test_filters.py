@@ -146,3 +146,12 @@ def test_url_model_on_held_out_names(spark):
         rows = url_filter.judge(labelled.where(F.col("fold") == fold), [], model, key="blocked").collect()
         right, total = right + sum((r.verdict == "block") == bool(r.blocked) for r in rows), total + len(rows)
     assert right >= 0.7 * total
+
+
+def test_url_model_knows_trackers_and_adult_sites(spark):
+    names = ["porn-videos", "adult-webcams", "ad-tracker", "pixel-ads", "village-school", "harbour-news"]
+    labelled = url_filter.labelled_urls(spark)
+    assert not any(name in row.url for row in labelled.collect() for name in names)
+    pages = spark.createDataFrame([(name, f"https://{name}.test/en/5") for name in names], "page_id string, url string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, [], url_filter.train(labelled)).collect()}
+    assert [verdicts[name] for name in names] == ["block"] * 4 + ["allow"] * 2
