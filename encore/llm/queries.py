@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm import chunk_encoding, mixture_shards, near_copies, quality_rules, repeated_bytes, repeated_passages, secret_scan, template_leaks, token_files, url_filter
+from encore.llm import (
+    chunk_encoding, filter_audit, mixture_shards, near_copies, quality_rules, repeated_bytes, repeated_passages,
+    secret_scan, target_mix, template_leaks, token_files, url_filter,
+)
 from encore.session import fresh_path
 from encore.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 DOCUMENT_END = 2
 SHARDS = 24
+WEIGHTS = [5, 2, 1]  # of the sources in order of their names, over and over
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
@@ -106,3 +110,22 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's token ids and of the text they give."""
     both = chunk_encoding.encode(_read(spark, tables_dir, "documents"), tokenizer_path(), back=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def weighted_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources have
+    the weights ``WEIGHTS``, and which is as large as the corpus."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "source", target_mix.word_count("text").alias("size"))
+    names = _read(spark, tables_dir, "documents").select("source").distinct()
+    # One row for each source, never its documents.
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weights = names.withColumn("weight", F.element_at(F.lit(WEIGHTS), (place % len(WEIGHTS) + 1).cast("int")))
+    return target_mix.mix(docs, weights)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, for every order of them."""
+    marks = {"quality": "good", "toxic": "toxic"}
+    labels = _read(spark, tables_dir, "labels").withColumnsRenamed(marks)
+    counts = filter_audit.tally(_read(spark, tables_dir, "documents"), filter_audit.STANDARD, labels, list(marks.values()))
+    return filter_audit.interactions(counts, [*filter_audit.STANDARD, "E"], list(marks.values()))
