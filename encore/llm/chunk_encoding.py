@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.text_arrays import bytes_hash, slices, split_words
+from encore.llm.text_arrays import bytes_hash, in_row, slices, split_words
 from encore.llm.word_tokens import IdStore, WordEncoder, join_ranges, load, running_sum, split_pieces
 
 ROLLING = 24  # bytes that decide about a cut
@@ -96,15 +96,16 @@ def encode(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            ids, at = _encoder(tokenizer_path).encode(batch.column("text"))
+        for batch in slices(batches, texts):
+            ids, at = _encoder(tokenizer_path).encode(texts(batch))
             packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(at * 4), pa.py_buffer(ids.astype("<u4"))])
             columns = [*[batch.column(c) for c in carried], pa.array(np.diff(at)), packed.cast(pa.binary())]
             if back:
                 columns.append(_decoded([ids[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], tokenizer_path))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), *[F.struct("*").alias("row")] * rows)
+    source = docs.select(F.col(key).alias("key"), F.struct("*").alias("row") if rows else F.col(text).cast("string").alias("text"))
+    texts = in_row(docs.columns.index(text)) if rows else lambda batch: batch.column("text")
     carried = [c for c in source.columns if c != "text"]
     schema = source.select(*carried).schema.add("n_tokens", "long").add("ids", "binary")
     if back:

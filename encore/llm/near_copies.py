@@ -89,7 +89,9 @@ def _profiles(source: DataFrame, shingle: int, kind: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=STRETCH):
-            hashes, first = shingle_sets(batch.column("text"), shingle)
+            parts = [shingle_sets(part.column("text"), shingle) for part in slices(iter([batch]))]
+            hashes = np.concatenate([part for part, _ in parts])
+            first = running_sum(np.concatenate([np.diff(at) for _, at in parts]))
             digest = [np.diff(running_sum(mix(hashes ^ np.uint64(salt)).view(np.int64))[first]) for salt in (1, 2)]
             seen, times = np.unique(hashes, return_counts=True)
             often = times > 1
@@ -140,35 +142,47 @@ def _prefix_rows(source: DataFrame, common: np.ndarray, shingle: int, percent: i
     return source.mapInArrow(task, f"doc {kind}, shingle long")
 
 
-def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str, sketches: bool) -> DataFrame:
-    """``doc`` and its set, as packed hashes or as a wide parity sketch, of the
-    documents whose ``mark`` the filter ``wanted`` may have. Half of each hash is kept. A count is wrong
-    only if two shingles of a pair share it, once in thousands of pairs, and
-    decides only where the pair is one shingle from the limit."""
+def _sets(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str) -> DataFrame:
+    """``doc`` and its set as packed hashes, of the documents whose ``mark`` the
+    filter ``wanted`` may have."""
+
+    def pack(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+        return [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+
+    return _packed(source, wanted, shingle, kind, pack)
+
+
+def _outlines(source: DataFrame, wanted: np.ndarray, common: np.ndarray, shingle: int, percent: int, kind: str) -> DataFrame:
+    """Like ``_sets``, but in place of each set its size, a wide parity sketch,
+    and half of each hash of its prefix in every order but the first."""
 
+    def pack(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+        sizes = np.diff(first).astype(np.int64)
+        heads, at = np.hstack([sizes[:, None], _parities(hashes, first, WIDE)]), running_sum(prefix_size(sizes, percent))
+        orders = [_prefixes(hashes, first, common, order, percent)[0].astype(np.uint32) for order in range(1, ORDERS)]
+        return [head.tobytes() + b"".join(order[a:b].tobytes() for order in orders) for head, a, b in zip(heads, at[:-1].tolist(), at[1:].tolist(), strict=True)]
+
+    return _packed(source, wanted, shingle, kind, pack)
+
+
+def _packed(source: DataFrame, wanted: np.ndarray, shingle: int, kind: str, pack: Callable[[np.ndarray, np.ndarray], list[bytes]]) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             batch = batch.filter(pa.array(bit_filter.may_have(wanted, batch.column("mark").to_numpy())))
-            hashes, first = shingle_sets(batch.column("text"), shingle)
-            if sketches:
-                sizes = np.diff(first).astype(np.int64)[:, None]
-                packed = [row.tobytes() for row in np.hstack([sizes, _parities(hashes, first, WIDE)])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
-                continue
-            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-            packed = [hashes[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+            packed = pack(*shingle_sets(batch.column("text"), shingle))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(packed, pa.binary())], ["doc", "shingles"])
 
     return source.withColumn("mark", F.xxhash64("doc")).mapInArrow(task, f"doc {kind}, shingles binary")
 
 
-def _compared(pairs: DataFrame, source: DataFrame, similar: Callable[[bytes, bytes], bool], shingle: int, kind: str, path: str, sketches: bool) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets, or sketches of them, are
-    ``similar``. Only those of documents in ``pairs`` are stored and shuffled."""
-    spark = source.sparkSession
+def _compared(pairs: DataFrame, read: Callable[[np.ndarray], DataFrame], similar: Callable[[bytes, bytes], bool], kind: str, path: str) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets, or outlines of them, are
+    ``similar``. ``read`` gives those of the documents that a filter may have,
+    so that only documents in ``pairs`` are stored and shuffled."""
+    spark = pairs.sparkSession
     asked = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     wanted = bit_filter.build(asked.select(F.xxhash64("doc").alias("mark")), "mark")
-    _sets(source, wanted, shingle, kind, sketches).write.parquet(f"{path}/sets")
+    read(wanted).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,30 +199,27 @@ def _compared(pairs: DataFrame, source: DataFrame, similar: Callable[[bytes, byt
 
 
 def _verified(pairs: DataFrame, source: DataFrame, common: np.ndarray, shingle: int, percent: int, kind: str, path: str) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) that are similar. Wide sketches drop
-    most others before any set is read. Of the rest, a pair whose prefixes are
-    apart under any of the orders is dropped before its sets are compared."""
-    common = np.unique(common >> np.uint64(32))
+    """Those of ``pairs`` (``a``, ``b``) that are similar. Sets are only read for
+    pairs whose prefixes meet in all orders, and whose sketches are alike."""
+    head = 1 + WIDE
 
     def close(a: bytes, b: bytes) -> bool:
-        (size_a, *_), (size_b, *_) = one, other = np.frombuffer(a, np.int64), np.frombuffer(b, np.int64)
+        (size_a, *_), (size_b, *_) = one, other = np.frombuffer(a, np.int64, head), np.frombuffer(b, np.int64, head)
         apart = int(np.bitwise_count((one[1:] ^ other[1:]).view(np.uint64)).sum())
-        return (100 + percent) * apart <= (100 - percent) * int(size_a + size_b)
+        if (100 + percent) * apart > (100 - percent) * int(size_a + size_b):
+            return False
+        orders = [np.frombuffer(x, np.uint32, offset=8 * head).reshape(ORDERS - 1, -1) for x in (a, b)]
+        return all(np.isin(*both).any() for both in zip(*orders, strict=True))
 
     def similar(a: bytes, b: bytes) -> bool:
-        a, b = (np.unique(np.frombuffer(x, dtype=np.uint32)).astype(np.uint64) for x in (a, b))
-        both, first = np.append(a, b), np.array([0, len(a), len(a) + len(b)])
-        for order in range(1, ORDERS):
-            chosen, of = _prefixes(both, first, common, order, percent)
-            if not np.isin(chosen[of == 0], chosen[of == 1]).any():
-                return False
+        both = np.frombuffer(a + b, dtype=np.uint64)
         shared = len(both) - len(np.unique(both))
         return 100 * shared >= percent * (len(both) - shared)
 
     pairs.write.parquet(f"{path}/pairs")
     pairs = source.sparkSession.read.parquet(f"{path}/pairs")
-    near = _compared(pairs, source, close, shingle, kind, f"{path}/near", True)
-    return _compared(near, source, similar, shingle, kind, f"{path}/links", False)
+    near = _compared(pairs, lambda wanted: _outlines(source, wanted, common, shingle, percent, kind), close, kind, f"{path}/near")
+    return _compared(near, lambda wanted: _sets(source, wanted, shingle, kind), similar, kind, f"{path}/links")
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.text_arrays import bytes_hash, mix, slices, split_words, sums_by_text, windows_hash
+from encore.llm.text_arrays import bytes_hash, in_row, mix, slices, split_words, sums_by_text, windows_hash
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -102,11 +102,12 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: bool
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            figures = [pa.array(x.astype(np.int64)) for x in _measure(batch.column("text"))]
+        for batch in slices(batches, texts):
+            figures = [pa.array(x.astype(np.int64)) for x in _measure(texts(batch))]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in carried], *figures], [*carried, *MEASURES])
 
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"), *[F.struct("*").alias("row")] * rows)
+    source = docs.select(F.col(key).alias("key"), F.struct("*").alias("row") if rows else F.col(text).cast("string").alias("text"))
+    texts = in_row(docs.columns.index(text)) if rows else lambda batch: batch.column("text")
     carried = [c for c in source.columns if c != "text"]
     schema = source.select(*carried).schema
     for name in MEASURES:

@@ -11,14 +11,14 @@ same hash with a chance of about 2**-64 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # text hashed at once; working memory is about 40 times this
+SLICE_BYTES = 1 << 20  # text hashed at once; working memory is about 40 times this
 BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -121,11 +121,18 @@ def split_words(texts: pa.Array, separators: np.ndarray = _SPACE) -> Words:
     return Words(data, offsets, start, end, np.searchsorted(start, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def in_row(position: int) -> Callable[[pa.RecordBatch], pa.Array]:
+    """Finds a text inside the column ``row``, by its place there. Tasks that
+    return whole rows so get each text only once."""
+    return lambda batch: batch.column("row").field(position).cast(pa.large_string())
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str | Callable[[pa.RecordBatch], pa.Array] = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes of text, and one
     row at least."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        texts = column(batch) if callable(column) else batch.column(column)
+        lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
         offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
         at = 0
         while at < batch.num_rows:

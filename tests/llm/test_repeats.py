@@ -78,3 +78,12 @@ def test_empty_tables(no_docs):
     assert near_copies.components(no_docs).isEmpty()
     assert repeated_passages.remove_repeated_passages(no_docs).isEmpty()
     assert repeated_bytes.remove_repeated_bytes(no_docs).isEmpty()
+
+
+def test_long_sets_right_at_the_limit(spark):
+    word = lambda kind, n: f"{kind}{n}"
+    text = lambda kind, size: " ".join(word(kind, n) for n in range(size + 3))
+    # 85 of 100 shingles are shared, then one fewer.
+    rows = [(1, text("a", 40_000)), (2, text("a", 34_000)), (3, text("b", 40_000)), (4, text("b", 33_999)), (5, text("c", 2_000)), (6, text("c", 1_700)), (7, text("d", 2_000)), (8, text("d", 1_699))]
+    found = near_copies.components(spark.createDataFrame(rows, "doc_id long, text string"), percent=85, shingle=4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8}
