@@ -88,11 +88,10 @@ def key_violations(history: DataFrame) -> DataFrame:
 def classify_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Distinct batch keys labelled ``replayed``, ``late`` or ``new``."""
     keys = plays.select(*KEY, "play_date").distinct()
-    recent = history_since_batch(history, keys)
-    stored = recent.select(*KEY, "play_date").withColumn("_stored", F.lit(True))
+    stored = history_on_batch_dates(history, keys).select(*KEY, "play_date").withColumn("_stored", F.lit(True))
     labelled = (
         keys.join(stored, [*KEY, "play_date"], "left")
-        .join(stored_marks(recent), "user_id", "left")
+        .join(marks_for_batch(history, keys), "user_id", "left")
     )
     status = (
         F.when(F.col("_stored").isNotNull(), F.lit("replayed"))
@@ -102,8 +101,9 @@ def classify_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
     return labelled.select(*KEY, "play_date", status.alias("status"))
 
 
-def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_poll: bool = False) -> DataFrame:
-    """The plays a load appends, one per key.
+def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_poll: bool = False, marks: DataFrame | None = None) -> DataFrame:
+    """The plays a load appends, one per key. ``marks`` has each listener's
+    newest stored play (``_stored_mark``), if known; else the history tells.
 
     ``plays`` are valid feed items. With ``per_poll=False`` the whole batch
     is one load: each key's first play in feed order counts. With
@@ -114,23 +114,25 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
     """
     if late not in LATE_MODES:
         raise ValueError(f"late must be one of {LATE_MODES}")
+    if late == "drop" and marks is None:
+        marks = marks_for_batch(history, plays)
     if per_poll and late == "drop":
         first = first_per_key(plays, key=("poll_id", "played_at"), order=("item_pos",))
         poll_newest = plays.groupBy("user_id", "poll_id", "poll_time").agg(F.max("played_at").alias("_poll_newest"))
         earlier = Window.partitionBy("user_id").orderBy("poll_time", "poll_id").rowsBetween(
             Window.unboundedPreceding, -1
         )
-        marks = poll_newest.select(
+        earlier_marks = poll_newest.select(
             "poll_id", F.max("_poll_newest").over(earlier).alias("_earlier_mark")
         )
-        candidates = first.join(marks, "poll_id").join(marks_for_batch(history, plays), "user_id", "left")
+        candidates = first.join(earlier_marks, "poll_id").join(marks, "user_id", "left")
         mark = F.greatest(F.col("_stored_mark"), F.col("_earlier_mark"))
         candidates = candidates.where(mark.isNull() | (F.col("played_at") > mark))
         candidates = candidates.drop("_stored_mark", "_earlier_mark")
     else:
         candidates = first_per_key(plays, order=FEED_ORDER)
         if late == "drop":
-            candidates = candidates.join(marks_for_batch(history, plays), "user_id", "left").where(
+            candidates = candidates.join(marks, "user_id", "left").where(
                 F.col("_stored_mark").isNull() | (F.col("played_at") > F.col("_stored_mark"))
             ).drop("_stored_mark")
 

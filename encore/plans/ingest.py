@@ -11,10 +11,15 @@ so a partly visible earlier append neither raises the high-water mark (which
 would make the retry drop the rest) nor gets repeated. A rerun of an
 already loaded batch under a new id adds nothing. One writer per history
 table is assumed.
+
+Summaries kept beside the history (see ``sources.summaries``) are updated after
+the append. A load that stopped before that is finished by the next one, which
+so never sees plays in the history that the summaries lack.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from dataclasses import dataclass
@@ -28,8 +33,8 @@ from encore.operators import feed as feed_ops
 from encore.operators import incremental, payloads
 from encore.session import fresh_path
 from encore.sources import history as history_io
-from encore.sources import tables
-from encore.sources.storage import is_committed
+from encore.sources import compaction, summaries, tables
+from encore.sources.storage import create_marker, is_committed, matching, path_exists, remove_own
 
 
 @dataclass
@@ -46,7 +51,8 @@ class LoadResult:
     rejected_bodies: DataFrame | None = None
 
 
-def _stage_root(history_path: str) -> str:
+def stage_folder(history_path: str) -> str:
+    """Where loads into this history stage their rows."""
     return history_path.rstrip("/") + "._loads"
 
 
@@ -54,6 +60,83 @@ def _quarantine_root(history_path: str) -> str:
     return history_path.rstrip("/") + "._quarantine"
 
 
+def keep_summary(spark: SparkSession, summary: summaries.Summary, history_path: str) -> None:
+    """Start a summary of the history, or rebuild it. Every later load keeps it
+    current; rows that are appended in other ways need a rebuild.
+
+    The record of polls can't be told from the history. It starts empty, and a
+    rebuild leaves it as it is.
+    """
+    finish_loads(spark, history_path)
+    if summary is not summaries.POLLS:
+        figures = summary.over(history_io.read_history(spark, history_path), summary.counted)
+    elif not summaries.is_kept(spark, summary, history_path):
+        figures = spark.createDataFrame([], summary.schema)
+    else:
+        return
+    summaries.write_base(spark, summary, history_path, figures)
+
+
+def finish_loads(spark: SparkSession, history_path: str, but: str | None = None) -> None:
+    """Finish loads that stopped after their rows were staged: append what is
+    missing and update the summaries. ``but`` names a load to leave alone."""
+    root = stage_folder(history_path)
+    stages = lambda mark: {found.removesuffix(mark) for depth in ("", "*/") for found in matching(spark, f"{root}/{depth}batch=*{mark}")}
+    for stage in sorted(stages("/added/_SUCCESS") - stages("/_FINISHED")):
+        if but is None or not stage.endswith(but.removeprefix(root)):
+            _append(spark, history_path, stage, again=True)
+
+
+def _append(spark: SparkSession, history_path: str, stage: str, again: bool) -> DataFrame:
+    """Append a load's staged rows and update the summaries. If it was tried
+    before, only rows that the history lacks are appended. Returns them."""
+    fresh = spark.read.schema(schemas.HISTORY).parquet(f"{stage}/added")
+    if again:
+        missing_path = os.path.join(stage, f"resumed-{uuid.uuid4().hex}")
+        incremental.not_stored(fresh, history_io.read_history(spark, history_path)).write.parquet(missing_path)
+        fresh = spark.read.schema(schemas.HISTORY).parquet(missing_path)
+    history_io.append_history(fresh, history_path)
+
+    if not path_exists(spark, f"{stage}/_FINISHED"):
+        # Named after its last two folders: the path may be written in several ways.
+        name = hashlib.sha256("/".join(stage.split("/")[-2:]).encode()).hexdigest()[:24]
+        added = spark.read.schema(schemas.HISTORY).parquet(f"{stage}/added")
+        for summary in (summaries.LISTENER_MARKS, summaries.SONG_TOTALS, summaries.POLLS):
+            if summaries.is_kept(spark, summary, history_path):
+                rows = _poll_figures(spark, stage) if summary is summaries.POLLS else added
+                summaries.add(spark, summary, history_path, name, rows)
+        create_marker(spark, f"{stage}/_FINISHED")
+    return fresh
+
+
+def _new_polls(spark: SparkSession, polls: DataFrame, time: str, history_path: str, stage: str) -> DataFrame:
+    """Those of ``polls`` that no earlier load has seen, if a record of polls is
+    kept. All deliveries are counted in the load's stage."""
+    if not summaries.is_kept(spark, summaries.POLLS, history_path):
+        return polls
+    path = f"{stage}/deliveries"
+    if not is_committed(spark, path):
+        counted = polls.groupBy("poll_id").agg(F.min("user_id").alias("user_id"), F.min(time).alias("poll_time"), F.count(F.lit(1)).alias("deliveries"))
+        seen = summaries.read(spark, summaries.POLLS, history_path, only=counted).select("poll_id", F.lit(True).alias("seen"))
+        counted.join(seen, "poll_id", "left").write.mode("overwrite").parquet(path)
+    new = spark.read.parquet(path).where("seen is null").select("poll_id")
+    return polls.join(new, "poll_id", "left_semi")
+
+
+def _poll_figures(spark: SparkSession, stage: str) -> DataFrame:
+    """What one load adds to the record of polls."""
+    if not path_exists(spark, f"{stage}/deliveries"):
+        return spark.createDataFrame([], summaries.POLLS.schema)
+    figures = ["deliveries", "invalid_items", "rows_added", "rejected_bodies"]
+    count = lambda rows, figure: rows.groupBy("poll_id").agg(F.count(F.lit(1)).alias(figure))
+    found = spark.read.parquet(f"{stage}/deliveries").select("poll_id", "user_id", "poll_time", "deliveries")
+    found = found.join(count(spark.read.schema("poll_id bigint").parquet(f"{stage}/added"), "rows_added"), "poll_id", "left")
+    rejected = spark.read.parquet(f"{stage}/rejected")
+    for figure in ("invalid_items", "rejected_bodies"):
+        found = found.join(rejected.where(F.col("figure") == figure).select("poll_id", F.col("n").alias(figure)), "poll_id", "left")
+    return found.select("poll_id", "user_id", "poll_time", *[F.coalesce(c, F.lit(0)).alias(c) for c in figures])
+
+
 def load_items(
     spark: SparkSession,
     items: DataFrame,
@@ -65,43 +148,46 @@ def load_items(
     batch_id: str | None = None,
     stage_root: str | None = None,
     quarantine_root: str | None = None,
+    rejected_bodies: DataFrame | None = None,
 ) -> LoadResult:
     """Load feed items (the common item shape) into the history at
     ``history_path``, creating the table if absent."""
-    batch_id = batch_id or uuid.uuid4().hex
-    stage = os.path.join(stage_root or _stage_root(history_path), f"batch={batch_id}")
-    quarantine = quarantine_root or _quarantine_root(history_path)
+    stage = os.path.join(stage_root or stage_folder(history_path), f"batch={batch_id or uuid.uuid4().hex}")
     added_path = os.path.join(stage, "added")
-    rejected_path = os.path.join(quarantine, "items", f"batch={batch_id}")
+    rejected_path = os.path.join(quarantine_root or _quarantine_root(history_path), "items", os.path.basename(stage))
 
     history_io.init_history(spark, history_path)
+    compaction.finish_merges(spark, history_path)
+    finish_loads(spark, history_path, but=stage)
     resumed = is_committed(spark, added_path)
     if not resumed:
         feed_ops.rejected_items(items).write.mode("overwrite").parquet(rejected_path)
+        if is_committed(spark, f"{stage}/deliveries"):
+            rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path).select("poll_id", F.lit("invalid_items").alias("figure"))
+            if rejected_bodies is not None:
+                rejected = rejected.union(rejected_bodies.select("poll_id", F.lit("rejected_bodies")))
+            rejected.groupBy("poll_id", "figure").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{stage}/rejected")
         # The batch's valid plays are written once and read back, so the
         # feed is scanned and exploded once however often the load uses them.
-        plays_path = os.path.join(stage, "plays")
+        plays_path = os.path.join(stage, f"plays-{uuid.uuid4().hex}")
         valid = feed_ops.valid_plays(items)
-        valid.write.mode("overwrite").parquet(plays_path)
+        valid.write.parquet(plays_path)
         plays = spark.read.schema(valid.schema).parquet(plays_path)
         stored = history_io.read_history(spark, history_path)
-        to_add = feed_ops.flatten_plays(incremental.plays_to_add(plays, stored, late, per_poll), artists)
-        to_add.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(added_path)
-
-    staged = spark.read.schema(schemas.HISTORY).parquet(added_path)
-    # Rows staged by this call were checked against the history just now; a
-    # resumed batch may already be partly appended, so it is checked again.
-    fresh = staged
-    if resumed:
-        missing_path = os.path.join(stage, f"resumed-{uuid.uuid4().hex}")
-        incremental.not_stored(staged, history_io.read_history(spark, history_path)).write.parquet(missing_path)
-        fresh = spark.read.schema(schemas.HISTORY).parquet(missing_path)
-    history_io.append_history(fresh, history_path)
+        marks = None
+        if summaries.is_kept(spark, summaries.LISTENER_MARKS, history_path):
+            known = summaries.read(spark, summaries.LISTENER_MARKS, history_path, only=plays)
+            marks = known.select("user_id", F.col("latest_played_at").alias("_stored_mark"))
+        to_add = feed_ops.flatten_plays(incremental.plays_to_add(plays, stored, late, per_poll, marks), artists)
+        to_add.select(*schemas.HISTORY_COLUMNS, "poll_id").write.mode("overwrite").parquet(added_path)
+        remove_own(spark, plays_path)
+
+    appended = _append(spark, history_path, stage, again=resumed)
     rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path)
     return LoadResult(
-        added=staged,
-        appended=fresh,
-        rows_added=fresh.count(),  # a stored table: only its files' row counts are read
+        added=spark.read.schema(schemas.HISTORY).parquet(added_path),
+        appended=appended,
+        rows_added=appended.count(),  # a stored table: only its files' row counts are read
         rejected_items=rejected,
         invalid_items=rejected.count(),
         staging_path=stage,
@@ -116,12 +202,24 @@ def batch_name(feed: DataFrame) -> str:
     return f"{row.polls}-{(row.mark or 0) & (1 << 64) - 1:016x}"
 
 
+def _named(polls: DataFrame, time: str, history_path: str, options: dict) -> str:
+    """Give the load a batch id, unless it has one, that a rerun with the same
+    polls and options gets too. Returns the load's stage."""
+    if not options.get("batch_id"):
+        how = f"{options.get('late', 'drop')}{'-per-poll' if options.get('per_poll') else ''}"
+        options["batch_id"] = f"{batch_name(polls.withColumnRenamed(time, 'polled_at'))}-{how}"
+    return os.path.join(options.get("stage_root") or stage_folder(history_path), f"batch={options['batch_id']}")
+
+
 def load_play_feed(
     spark: SparkSession, feed: DataFrame, artists: DataFrame, history_path: str, **options
 ) -> LoadResult:
-    """Load nested poll rows (the play feed) as one batch."""
-    items = feed_ops.as_feed_items(feed_ops.scan_play_feed(feed))
-    return load_items(spark, items, artists, history_path, **options)
+    """Load nested poll rows (the play feed) as one batch. If it stops halfway,
+    the same call again adds exactly what is missing."""
+    stage = _named(feed, "polled_at", history_path, options)
+    finish_loads(spark, history_path, but=stage)
+    polls = _new_polls(spark, feed, "polled_at", history_path, stage)
+    return load_items(spark, feed_ops.as_feed_items(feed_ops.scan_play_feed(polls)), artists, history_path, **options)
 
 
 def load_payloads(
@@ -129,14 +227,16 @@ def load_payloads(
 ) -> LoadResult:
     """Load raw JSON poll responses as one batch; bad bodies go to the
     quarantine table with their poll id and a reason."""
-    batch_id = options.setdefault("batch_id", uuid.uuid4().hex)
-    parsed = payloads.parse_bodies(raw)
+    stage = _named(raw, "received_at", history_path, options)
+    finish_loads(spark, history_path, but=stage)
+    parsed = payloads.parse_bodies(_new_polls(spark, raw, "received_at", history_path, stage))
     quarantine = options.get("quarantine_root") or _quarantine_root(history_path)
-    bodies_path = os.path.join(quarantine, "bodies", f"batch={batch_id}")
+    bodies_path = os.path.join(quarantine, "bodies", os.path.basename(stage))
     payloads.rejected_bodies(parsed).write.mode("overwrite").parquet(bodies_path)
+    rejected = spark.read.schema(schemas.REJECTED_BODIES).parquet(bodies_path)
     items = feed_ops.as_feed_items(payloads.payload_items(parsed), poll_time="received_at")
-    result = load_items(spark, items, artists, history_path, **options)
-    result.rejected_bodies = spark.read.schema(schemas.REJECTED_BODIES).parquet(bodies_path)
+    result = load_items(spark, items, artists, history_path, rejected_bodies=rejected, **options)
+    result.rejected_bodies = rejected
     return result
 
 
@@ -163,7 +263,7 @@ def backfill_track_ids(
     their new contents. A rerun with the same ``run_id`` re-applies that
     staged copy instead of recomputing from a half-rewritten table.
     """
-    stage = os.path.join(stage_root or _stage_root(history_path), f"backfill={run_id or uuid.uuid4().hex}")
+    stage = os.path.join(stage_root or stage_folder(history_path), f"backfill={run_id or uuid.uuid4().hex}")
     partitions_path = os.path.join(stage, "partitions")
     updates_path = os.path.join(stage, "updates")
     if not is_committed(spark, partitions_path):

@@ -1,17 +1,20 @@
 """DuckDB statements that state what a job returns, one file per result.
 
 They read the same tables, registered as views under their names, and serve
-the tests as an independent check of the Spark plans.
+the tests as an independent check of the Spark plans. ``{{name}}`` in a statement
+stands for the result of another one.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def statement(name: str) -> str:
     """The DuckDB statement computing the result called ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])}\n)", text)
 
 
 def available() -> list[str]:

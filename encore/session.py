@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_FOLDERS: dict[str, str] = {}
 
 # Settings every job in this library benefits from. AQE re-plans joins with
 # runtime sizes, splits skewed partitions (one listener or one viral track can
@@ -47,10 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="encore-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # The setting can't be changed in a running session, so the folder is kept here.
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[application] = tempfile.mkdtemp(prefix="encore-")
+    return _LOCAL_FOLDERS[application]
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

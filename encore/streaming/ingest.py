@@ -5,13 +5,16 @@ The feed is read as a file stream and each micro-batch is loaded with
 
 * Progress lives in the stream's checkpoint; a restart resumes after the
   last committed micro-batch.
-* A micro-batch is staged under its batch id inside the checkpoint folder. A
+* A micro-batch is staged under its batch id and the checkpoint's name. A
   replayed batch reuses its staged rows and re-checks them by key against
   the history, so no row is added twice or lost.
 * Within a micro-batch, polls load one after another in poll order (the
   listener's high-water mark rises with each earlier poll), so the result
   does not depend on how polls are grouped into micro-batches.
 
+A record of all polls is kept beside the history. A poll that is delivered again,
+however much later, is set aside and only counted.
+
 Spark's watermark deduplication is not used: its watermark is global across
 listeners and trails by a batch, so it would drop valid plays of slow
 listeners and keep some late ones. The history itself is the state.
@@ -19,6 +22,7 @@ listeners and keep some late ones. The history itself is the state.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -32,6 +36,7 @@ from encore.functions.time import parse_played_at, utc_date
 from encore.operators import payloads
 from encore.plans import ingest
 from encore.sources import history as history_io
+from encore.sources import summaries
 from encore.sources.storage import path_exists
 
 POLL_INTERVAL = "90 minutes"
@@ -47,8 +52,11 @@ class StreamLoad:
 
     @property
     def stage_root(self) -> str:
-        """Staged rows of each micro-batch, by batch id."""
-        return os.path.join(self.checkpoint, "_loads")
+        """Staged rows of each micro-batch, by batch id. They lie with those of
+        all loads into the history, so that any later load can finish one that
+        stopped halfway."""
+        name = hashlib.sha256(self.checkpoint.rstrip("/").encode()).hexdigest()[:16]
+        return os.path.join(ingest.stage_folder(self.history_path), f"stream={name}")
 
     @property
     def quarantine_root(self) -> str:
@@ -72,6 +80,15 @@ class StreamLoad:
         return spark.read.parquet(self.metrics_root)
 
 
+def interval_figures(spark: SparkSession, history_path: str, interval: str = POLL_INTERVAL) -> DataFrame:
+    """Rows added, invalid items and rejected bodies per interval of the polls'
+    times, whatever micro-batches they were loaded in. Intervals are counted
+    from 1970-01-01 00:00 UTC and include their start."""
+    polls = summaries.read(spark, summaries.POLLS, history_path)
+    figures = [F.sum(c).alias(c) for c in ("rows_added", "invalid_items", "rejected_bodies")]
+    return polls.groupBy(F.window("poll_time", interval).alias("interval")).agg(*figures).select(F.col("interval.start").alias("batch_start"), "rows_added", "invalid_items", "rejected_bodies")
+
+
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
@@ -109,6 +126,7 @@ def start_ingest(
     or ``"available_now"`` to load what has landed and stop.
     """
     history_io.init_history(spark, history_path)
+    ingest.keep_summary(spark, summaries.POLLS, history_path)
     load = StreamLoad(None, history_path, checkpoint)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -138,6 +156,7 @@ def start_payload_ingest(
     """Stream landed raw poll responses into the history; bad bodies go to
     the quarantine table under the checkpoint folder."""
     history_io.init_history(spark, history_path)
+    ingest.keep_summary(spark, summaries.POLLS, history_path)
     load = StreamLoad(None, history_path, checkpoint)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:

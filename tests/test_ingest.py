@@ -67,8 +67,11 @@ def test_incremental_load_drops_replays_same_second_and_late(spark, scratch_dir)
     assert result.rows_added == 1
     assert result.invalid_items == 2
     assert sorted(r.reason for r in result.rejected_items.collect()) == ["missing", "unparseable"]
-    again = ingest.load_play_feed(spark, feed, _artists(spark), path)
+    again = ingest.load_play_feed(spark, feed, _artists(spark), path, batch_id="another")
     assert again.rows_added == 0 and again.added.count() == 0
+    # Without an id, the same polls are the same batch.
+    again = ingest.load_play_feed(spark, feed, _artists(spark), path)
+    assert again.rows_added == 0 and again.added.count() == 1
     assert history_io.read_history(spark, path).count() == 2
 
 
