@@ -22,10 +22,11 @@ merely alike. It never rules out a similar pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import bit_filter
@@ -37,6 +38,8 @@ ORDERS = 3
 COMMON_SHARE = 5_000  # a shingle is common if one document in so many has it
 LEAST_COMMON = 10
 WIDE = 64  # longs of the sketches that candidates are compared by before their sets
+COUNTED = 1 << 20  # parities that are counted at once
+BATCH = 2_000
 STRETCH = 4 << 20  # bytes of text in which repeated shingles are counted
 PARITY = [f"p{n}" for n in range(8)]  # 64 bits each
 LONG_SET = 1_024  # shingles; the parity sketch says too little about larger sets
@@ -67,9 +70,14 @@ def _parities(hashes: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
     of its shingles there is odd. Two sets differ in a shingle at least for
     each bit that is different."""
     bits, texts = 64 * longs, len(first) - 1
-    of = np.repeat(np.arange(texts), np.diff(first))
-    counts = np.bincount(of * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=texts * bits)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(texts, longs)
+    found = np.zeros((texts, longs), dtype=np.int64)
+    for at in range(0, texts, COUNTED // bits):  # a few sets at a time
+        to = min(at + COUNTED // bits, texts)
+        part = mix(hashes[first[at] : first[to]]) % np.uint64(bits)
+        of = np.repeat(np.arange(to - at), np.diff(first[at : to + 1]))
+        counts = np.bincount(of * bits + part.astype(np.int64), minlength=(to - at) * bits)
+        found[at:to] = np.packbits((counts & 1).astype(np.uint8)).view(np.int64).reshape(to - at, longs)
+    return found
 
 
 def _long_sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -302,6 +310,19 @@ def _open_pairs(buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     return rest.join(mixed, "shingle").where(apart).select(F.col("doc_a").alias("a"), F.col("doc").alias("b")).distinct()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Texts are sent to Python in batches of ``BATCH`` rows at most. Spark's
+    default of 10,000 takes as much memory as all the rest for long texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(BATCH, int(before)) if int(before) > 0 else BATCH))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -311,6 +332,11 @@ def components(docs: DataFrame, percent: int = 80, shingle: int = 5, key: str =
     shingles and link with nothing. Rows without a key have no component. Rows
     that repeat a key are one document.
     """
+    with _small_batches(docs.sparkSession):
+        return _components(docs, percent, shingle, key, text)
+
+
+def _components(docs: DataFrame, percent: int, shingle: int, key: str, text: str) -> DataFrame:
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "near_copies")
     every = docs.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
     source = every.where("doc is not null")
