@@ -78,6 +78,17 @@ def local_wall_text(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     return F.concat(_epoch_date(local).cast("string"), F.lit(" | "), clock)
 
 
+def parse_wall_text(text: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """The instant of a wall time in ``zone``, written as ``local_wall_text``
+    does. In the hour that autumn repeats it is the first one. Null for other
+    text, impossible dates and times that spring skips."""
+    text = _col(text)
+    digits = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 14, 8), F.lit("Z"))
+    wall = F.try_to_timestamp(digits, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    instant = F.to_utc_timestamp(wall, zone)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \| \d{2}:\d{2}:\d{2}\z") & (F.from_utc_timestamp(instant, zone) == wall), instant)
+
+
 def as_utc(moment: datetime) -> datetime:
     """An aware UTC datetime; naive values are taken to be UTC already."""
     if moment.tzinfo is None:

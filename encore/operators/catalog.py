@@ -44,3 +44,11 @@ def resolve_by_name(seeds: DataFrame, catalog: DataFrame, name_col: str, id_col:
     lookup = catalog.groupBy(match_key(name_col).alias("_match")).agg(F.min(id_col).alias(id_col))
     keyed = seeds.where(F.col(name_col).isNotNull()).withColumn("_match", match_key(name_col))
     return keyed.join(lookup, "_match").select(*by, name_col, id_col)
+
+
+def ids_by_title(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """For each title and first artist name of the catalog, as ``ids``, the
+    smallest track id and that track's first artist id."""
+    first = distinct_tracks(tracks).select("track_id", "track_name", F.get("artist_ids", 0).alias("artist_id"))
+    named = first.join(artists.select("artist_id", "artist_name"), "artist_id")
+    return named.groupBy("track_name", "artist_name").agg(F.min(F.struct("track_id", "artist_id")).alias("ids"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import DEFAULT_ZONE, local_month_and_hour, timestamp_literal, window_cutoff
@@ -37,12 +37,18 @@ def trailing_window(
     )
 
 
-def song_totals(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Plays and summed seconds per (artist, title); a null is its own group."""
-    return history.groupBy(*by, "artist_name", "track_name").agg(
-        F.count(F.lit(1)).alias("streams"),
-        F.sum("duration_seconds").alias("total_time"),
-    )
+def _figures(rows: DataFrame) -> tuple[Column, Column]:
+    """Plays and listening time of ``rows``, which are plays, or totals of
+    plays with the columns ``streams`` and ``total_time``."""
+    totals = "streams" in rows.columns
+    streams = F.sum("streams") if totals else F.count(F.lit(1))
+    return streams.alias("streams"), F.sum("total_time" if totals else "duration_seconds").alias("total_time")
+
+
+def song_totals(history: DataFrame, by: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """Plays and summed seconds per (artist, title) and the columns ``also``; a
+    null is its own group. Every top report can be made from such totals."""
+    return history.groupBy(*by, "artist_name", "track_name", *also).agg(*_figures(history))
 
 
 def top_songs(history: DataFrame, k: int = 50, by: Sequence[str] = ()) -> DataFrame:
@@ -61,10 +67,7 @@ def top_songs(history: DataFrame, k: int = 50, by: Sequence[str] = ()) -> DataFr
 
 def top_artists(history: DataFrame, k: int = 25, by: Sequence[str] = ()) -> DataFrame:
     """Artists ranked by total listening time (not plays)."""
-    totals = history.groupBy(*by, "artist_name").agg(
-        F.sum("duration_seconds").alias("total_time"),
-        F.count(F.lit(1)).alias("streams"),
-    )
+    totals = history.groupBy(*by, "artist_name").agg(*_figures(history))
     order = [F.col("total_time").desc_nulls_last(), F.col("artist_name").asc_nulls_last()]
     ranked = top_k(totals, order, k, by)
     return ranked.select(
@@ -76,7 +79,7 @@ def top_artists(history: DataFrame, k: int = 25, by: Sequence[str] = ()) -> Data
 def top_genres(history: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Most played genre strings. A genre is the whole joined list, so
     'pop, rock' and 'rock, pop' differ and '' is a group of its own."""
-    counts = history.groupBy(*by, "genres").agg(F.count(F.lit(1)).alias("streams"))
+    counts = history.groupBy(*by, "genres").agg(_figures(history)[0])
     order = [F.col("streams").desc(), F.col("genres").asc_nulls_last()]
     return top_k(counts, order, k, by).select(*by, "rank", "genres", "streams")
 

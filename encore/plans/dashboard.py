@@ -3,14 +3,16 @@
 Recently played (the latest 100 plays and their top artists, genres and
 songs), past 30 days (top songs, artists and genres), all time (top 25
 artists, top 50 songs) and recommendations (the stored ranking, closest
-first). Columns carry display names. The latest-100 slice is one DataFrame
-used by four tables, so Spark plans its scan and ranking once and reuses the
-exchange.
+first). Columns carry display names.
+
+The history is read three times, once for each of the first three tabs: for the
+latest 100 plays, the month's totals and the all-time totals. The jobs store
+these, and all tables are made from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from encore.functions.units import seconds_to_hms
 from encore.operators import ranking, reports
 from encore.plans.recommend import GLOBAL_RANKING, LISTENER, Recommender, store_ranking
 from encore.plans.reports import YEAR_END_AS_OF
+from encore.session import fresh_path
 from encore.sources import rankings, tables
 
 TABS = {
@@ -38,20 +41,25 @@ TABS = {
 
 
 def dashboard_tables(
-    history: DataFrame, ranking_rows: DataFrame | None, as_of: datetime, by: Sequence[str] = ()
+    history: DataFrame, ranking_rows: DataFrame | None, as_of: datetime, by: Sequence[str] = (),
+    store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
 ) -> dict[str, DataFrame]:
     """The report tables of the dashboard, by name; per listener with
     ``by=("user_id",)``.
 
     ``ranking_rows`` is the stored ranking (global, or per listener when
     ``by`` is given); without it the recommendations table is omitted.
+    ``store`` gets what several tables are made from, under a name, and
+    returns it, so that it can be computed once.
     """
     recent = ranking.recent_plays(history, 100, by)
-    window = reports.trailing_window(history, as_of)
+    month = store("month", reports.song_totals(reports.trailing_window(history, as_of), by, also=["genres"]))
+    all_time = store("all_time", reports.song_totals(history, by))
     recent_slice = recent.select(
         *[c for c in ("rank", "user_id") if c not in by], *by,
         "played_at", "track_name", "artist_name", "genres", "duration_seconds", "played_at_local",
     )
+    recent_slice = store("recent", recent_slice)
     out = {
         "recent_plays": recent_slice.select(
             *by, "rank", "track_name", "artist_name", "genres",
@@ -63,11 +71,11 @@ def dashboard_tables(
         "recent_top_songs": reports.top_songs(
             recent_slice.where(F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()), 5, by
         ).drop("total_time"),
-        "top_songs_30d": reports.top_songs(window, 5, by),
-        "top_artists_30d": reports.top_artists(window, 5, by),
-        "top_genres_30d": reports.top_genres(window, 5, by),
-        "top_artists": reports.top_artists(history, 25, by),
-        "top_songs": reports.top_songs(history, 50, by),
+        "top_songs_30d": reports.top_songs(month, 5, by),
+        "top_artists_30d": reports.top_artists(month, 5, by),
+        "top_genres_30d": reports.top_genres(month, 5, by),
+        "top_artists": reports.top_artists(all_time, 25, by),
+        "top_songs": reports.top_songs(all_time, 50, by),
     }
     if ranking_rows is not None:
         out["recommendations"] = ranking_rows.select(*by, "rank", "track_name", "artist_name", "average_distance")
@@ -85,6 +93,16 @@ def _long_table(parts: dict[str, DataFrame]) -> DataFrame:
     return combined
 
 
+def _stored(spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
+    folder = fresh_path(spark, "dashboard")
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return store
+
+
 def listening_report(
     spark: SparkSession, tables_dir: str, as_of: datetime = YEAR_END_AS_OF, ranking_root: str | None = None
 ) -> DataFrame:
@@ -96,7 +114,7 @@ def listening_report(
     if ranking_root is None:
         ranking_root, _ = store_ranking(spark, Recommender.from_tables(spark, tables_dir, by=()).ranking, None, "ranked_recommendations_global")
     stored = rankings.read_ranking(spark, ranking_root, GLOBAL_RANKING)
-    return _long_table(dashboard_tables(history, stored, as_of))
+    return _long_table(dashboard_tables(history, stored, as_of, store=_stored(spark)))
 
 
 def listening_report_by_listener(
@@ -108,4 +126,4 @@ def listening_report_by_listener(
     if ranking_root is None:
         ranking_root, _ = store_ranking(spark, Recommender.from_tables(spark, tables_dir).ranking, None, "ranked_recommendations")
     stored = rankings.read_ranking(spark, ranking_root, schemas.RANKING)
-    return _long_table(dashboard_tables(history, stored, as_of, LISTENER))
+    return _long_table(dashboard_tables(history, stored, as_of, LISTENER, _stored(spark)))

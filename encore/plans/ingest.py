@@ -84,10 +84,10 @@ def finish_loads(spark: SparkSession, history_path: str, but: str | None = None)
     stages = lambda mark: {found.removesuffix(mark) for depth in ("", "*/") for found in matching(spark, f"{root}/{depth}batch=*{mark}")}
     for stage in sorted(stages("/added/_SUCCESS") - stages("/_FINISHED")):
         if but is None or not stage.endswith(but.removeprefix(root)):
-            _append(spark, history_path, stage, again=True)
+            append_staged(spark, history_path, stage, again=True)
 
 
-def _append(spark: SparkSession, history_path: str, stage: str, again: bool) -> DataFrame:
+def append_staged(spark: SparkSession, history_path: str, stage: str, again: bool) -> DataFrame:
     """Append a load's staged rows and update the summaries. If it was tried
     before, only rows that the history lacks are appended. Returns them."""
     fresh = spark.read.schema(schemas.HISTORY).parquet(f"{stage}/added")
@@ -182,7 +182,7 @@ def load_items(
         to_add.select(*schemas.HISTORY_COLUMNS, "poll_id").write.mode("overwrite").parquet(added_path)
         remove_own(spark, plays_path)
 
-    appended = _append(spark, history_path, stage, again=resumed)
+    appended = append_staged(spark, history_path, stage, again=resumed)
     rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path)
     return LoadResult(
         added=spark.read.schema(schemas.HISTORY).parquet(added_path),
@@ -268,20 +268,14 @@ def backfill_track_ids(
     updates_path = os.path.join(stage, "updates")
     if not is_committed(spark, partitions_path):
         stored = history_io.read_history(spark, history_path)
-        lookup = (
-            catalog.distinct_tracks(tracks)
-            .select("track_id", "track_name", F.get("artist_ids", 0).alias("_first_artist"))
-            .join(artists.select(F.col("artist_id").alias("_first_artist"), "artist_name"), "_first_artist")
-            .groupBy("track_name", "artist_name")
-            .agg(F.min(F.struct("track_id", "_first_artist")).alias("_match"))
-        )
+        lookup = catalog.ids_by_title(tracks, artists)
         legacy = stored.where(F.col("track_id").isNull())
         matched = legacy.join(lookup, ["track_name", "artist_name"], "left")
         updated = matched.select(
             "user_id", "played_at",
-            F.coalesce("track_id", "_match.track_id").alias("track_id"),
+            F.coalesce("track_id", "ids.track_id").alias("track_id"),
             "track_name",
-            F.coalesce("artist_id", "_match._first_artist").alias("artist_id"),
+            F.coalesce("artist_id", "ids.artist_id").alias("artist_id"),
             "artist_name", "genres", "duration_seconds", "played_at_local", "play_date",
         )
         updated.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(updates_path)

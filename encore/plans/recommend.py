@@ -93,9 +93,13 @@ class Recommender:
 
     @cached_property
     def candidate_features(self) -> DataFrame:
-        """Candidates that have complete features, with title and credits."""
+        """Candidates that have complete features, with title and credits.
+
+        The catalog's tables are joined first, so that candidates meet them
+        once. Spark can split a track that is in every listener's list over
+        many tasks only if no other join on the track follows."""
         cands = self.candidates.select(*self.by, "track_id")
-        return cands.join(self.features, "track_id").join(self.credits, "track_id").select(
+        return cands.join(self.features.join(self.credits, "track_id"), "track_id").select(
             *self.by, "track_id", "track_name", "artist_name", *schemas.FEATURE_COLUMNS
         )
 

@@ -9,6 +9,8 @@ def test_dashboard_has_ten_labelled_tables(spark, sf001):
     report = dashboard.listening_report(spark, sf001)
     counts = {r["report"]: r["n"] for r in report.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(counts) == set(dashboard.TABS)
+    # All tables are made from what was stored; none reads the history again.
+    assert not any("listening_history" in file for file in report.inputFiles())
     assert counts["recent_plays"] == 100
     assert counts["top_songs"] == 50
     assert counts["top_artists"] == 25
