@@ -108,7 +108,8 @@ def _rows(source: DataFrame, wanted: set[tuple[int, int]] | None, known: np.ndar
                 for length in range(SHORTEST if number else 1, WINDOW + 1):
                     if wanted is not None and (number, length) not in wanted:
                         continue
-                    text, *places, hashes, begin, end, values = _windows(reading, length, wanted is None and length < WINDOW, number == 0)
+                    whole = length == 1 or wanted is None and length < WINDOW
+                    text, *places, hashes, begin, end, values = _windows(reading, length, whole, number == 0)
                     if known is not None:
                         keep = bit_filter.may_have(known, hashes)
                         text, *places, hashes, begin, end = (x[keep] for x in (text, *places, hashes, begin, end))
@@ -130,7 +131,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     that it has in common with an item, summed over the items).
 
     Null texts and texts without words match nothing. An item of few words is
-    found wherever they follow one another; punctuation isn't compared. Rows
+    found wherever they follow one another; punctuation isn't compared. An item
+    of one word is only found in a text that has no other. Rows
     without a key or an item id are left out. Rows that repeat a key are
     judged as one document.
     """

@@ -57,6 +57,10 @@ def test_leaks_in_numbered_lists(spark):
     assert _leaks(spark, [listed], [listed.replace("3, 5, 7, 9", "2, 4")]) == [[0]]
 
 
+def test_one_word_items_leave_texts_with_that_word(spark):
+    assert _leaks(spark, ["Paris", "New York"], ["They left Paris in spring.", "Paris.", "A flight to New York"]) == [[], [0], [1]]
+
+
 def test_leaks_in_any_layout(spark):
     item = "Before the long winter begins the baker Oskar counts every sack of flour in the cold cellar"
     changed = item.replace("Oskar", "Maria Lopez")
