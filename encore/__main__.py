@@ -41,7 +41,7 @@ JOBS = {
         (recommend, [
             "track_features", "track_credits", "seed_tracks", "seed_artists", "resolve_track_ids",
             "resolve_artist_ids", "generate_candidates", "profile_tracks", "candidate_features",
-            "pair_distances", "mean_distance", "recommend", "recommend_global", "read_recommendations",
+            "pair_distances", "mean_distance", "recommend", "recommend_global", "recommend_by_genre", "read_recommendations",
         ]),
         (ingest, ["parse_feed_payloads"]),
         (dashboard, ["listening_report", "listening_report_by_listener"]),

@@ -86,10 +86,14 @@ def generate_candidates(
     artists: DataFrame,
     by: Sequence[str] = (),
     k: int = 50,
+    genres: Sequence[str] = (),
+    listeners: DataFrame | None = None,
 ) -> DataFrame:
     """Top ``k`` related tracks per listener with their shared-tag score.
 
-    ``tracks`` must hold one row per track id.
+    ``tracks`` must hold one row per track id. With ``genres``, only tracks of
+    an artist with one of them can be candidates, and they count as tags of all
+    ``listeners``, also of those without seeds.
     """
     seeds = seed_artist_ids(resolved_tracks, resolved_artists, tracks, by)
     seed_sets = seeds.join(artists.select("artist_id", "genres"), "artist_id", "left").groupBy(*by).agg(
@@ -97,6 +101,13 @@ def generate_candidates(
         F.array_distinct(F.array_compact(F.flatten(F.collect_list(F.coalesce("genres", F.array()))))).alias("seed_genres"),
     )
     profiles = track_profiles(tracks, artists)
+    if genres:
+        entered = F.array(*map(F.lit, genres)).cast("array<string>")
+        profiles = profiles.where(F.arrays_overlap("track_genres", entered))
+        known = lambda column: F.coalesce(column, F.array().cast("array<string>")).alias(column)
+        seed_sets = listeners.select(*by).distinct().join(seed_sets, list(by), "left").select(
+            *by, known("seed_artists"), F.array_union(known("seed_genres"), entered).alias("seed_genres")
+        )
 
     # Tracks credited to a seed artist, grouped by their artist set and
     # scored on artists and genres.

@@ -39,9 +39,10 @@ class Recommender:
     artists: DataFrame
     features: DataFrame
     by: Sequence[str] = LISTENER
+    genres: Sequence[str] = ()
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, by: Sequence[str] = LISTENER) -> "Recommender":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, by: Sequence[str] = LISTENER, genres: Sequence[str] = ()) -> "Recommender":
         """Read the four tables from ``tables_dir``; the catalog is deduplicated."""
         return cls(
             history=tables.listening_history(spark, tables_dir),
@@ -49,6 +50,7 @@ class Recommender:
             artists=tables.artists(spark, tables_dir),
             features=catalog.track_features(tables.audio_features(spark, tables_dir)),
             by=tuple(by),
+            genres=tuple(genres),
         )
 
     # Each step is built once per recommender and shared by the steps after
@@ -78,7 +80,7 @@ class Recommender:
     def candidates(self) -> DataFrame:
         """Up to 50 related tracks per listener, by shared artist and genre tags."""
         return candidate_ops.generate_candidates(
-            self.resolved_tracks, self.resolved_artists, self.tracks, self.artists, self.by, N_CANDIDATES
+            self.resolved_tracks, self.resolved_artists, self.tracks, self.artists, self.by, N_CANDIDATES, self.genres, self.history
         )
 
     @cached_property
@@ -195,6 +197,14 @@ def recommend(spark: SparkSession, tables_dir: str, ranking_root: str | None = N
     return spark.read.schema(schemas.RANKING).parquet(path)
 
 
+def recommend_by_genre(spark: SparkSession, tables_dir: str, genres: Sequence[str] = ("rock", "jazz")) -> DataFrame:
+    """Each listener's closest tracks among those of the entered genres. They are
+    compared exactly; if the catalog has none of them, there are no rows."""
+    if not genres:
+        return spark.createDataFrame([], schemas.RANKING)
+    return Recommender.from_tables(spark, tables_dir, genres=genres).ranking
+
+
 GLOBAL_RANKING = T.StructType([f for f in schemas.RANKING.fields if f.name != "user_id"])
 
 

@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 STEPS = [
     "track_features", "track_credits", "seed_tracks", "seed_artists", "resolve_track_ids",
     "resolve_artist_ids", "generate_candidates", "profile_tracks", "candidate_features",
-    "pair_distances", "mean_distance", "recommend", "recommend_global", "read_recommendations",
+    "pair_distances", "mean_distance", "recommend", "recommend_global", "recommend_by_genre", "read_recommendations",
 ]
 
 
@@ -18,3 +18,8 @@ def test_recommender_step_matches_sql(spark, sf001, odd, name):
     job = getattr(recommend, name)
     for tables_dir in (sf001, odd):
         assert_same(job(spark, tables_dir), tables_dir, statement(name))
+
+
+def test_unknown_genres_give_no_rows(spark, odd):
+    found = recommend.recommend_by_genre(spark, odd, ["no such genre"])
+    assert found.isEmpty() and found.columns == recommend.recommend_by_genre(spark, odd, []).columns
