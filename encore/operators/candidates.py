@@ -17,11 +17,14 @@ meet listeners. All of it is exact:
   smallest id) can contribute.
 * Every other track scores through genres alone, so tracks with the same
   genre set score alike and are grouped the same way.
-* A genre group sharing a single genre with a listener can only be among
-  that listener's ``k`` best if it is among the ``k`` groups with the
-  smallest ids carrying that genre, since all of those score at least as
-  well. So each genre keeps only its ``k`` first groups, and groups sharing
-  two or more genres are found through an index of genre pairs.
+* Genre groups are searched from high scores down. An index of genre triples
+  finds those that share three or more genres with a listener. A listener with
+  ``k`` of them needs no others. Only for the rest are groups with fewer
+  shared genres looked up.
+* A group sharing exactly two genres can only be among a listener's ``k`` best
+  if it is among the ``k`` groups with the smallest ids carrying that pair,
+  since all of those score at least as well. So each pair keeps only its ``k``
+  first groups, and so does each single genre.
 
 A track scored only through genres although it credits a seed artist gets
 too low a score, but then ``k`` better tracks outrank it either way, so the
@@ -48,16 +51,40 @@ def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     return left.crossJoin(F.broadcast(right))
 
 
-def genre_pairs(genres):
-    """Every pair of a sorted genre list, each as one text value, first < second."""
+def genre_sets(genres, size: int):
+    """Every set of ``size`` genres from a sorted list, each as one text value."""
+    if size == 1:
+        return genres
     return F.flatten(F.transform(
         genres,
         lambda first, i: F.transform(
-            F.slice(genres, i + 2, F.size(genres)), lambda second: F.concat(first, F.lit(GROUP_SEPARATOR), second)
+            genre_sets(F.slice(genres, i + 2, F.size(genres)), size - 1), lambda rest: F.concat(first, F.lit(GROUP_SEPARATOR), rest)
         ),
     ))
 
 
+def genre_group_matches(seed_sets: DataFrame, groups: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The (listener, ``genre_set``) pairs that hold each listener's ``k`` best
+    groups by number of shared genres, then ``first_track``.
+
+    ``seed_sets`` has each listener's ``seed_genres``; ``groups`` has the sorted
+    ``group_genres`` of each ``genre_set``.
+    """
+
+    def sharing(seeds: DataFrame, size: int, first: int | None = None) -> DataFrame:
+        carried = groups.select("genre_set", "first_track", F.explode(genre_sets(F.col("group_genres"), size)).alias("shared"))
+        if first is not None:
+            carried = top_k(carried, [F.col("first_track").asc()], first, ("shared",))
+        wanted = seeds.select(*by, F.explode(genre_sets(F.array_sort("seed_genres"), size)).alias("shared"))
+        return wanted.join(carried.select("shared", "genre_set"), "shared").select(*by, "genre_set")
+
+    close = sharing(seed_sets, 3).distinct()
+    found = close.groupBy(*by).agg(F.count(F.lit(1)).alias("close_groups"))
+    counted = seed_sets.join(found, list(by), "left") if by else seed_sets.crossJoin(F.broadcast(found))
+    open_places = counted.where(F.coalesce("close_groups", F.lit(0)) < k)
+    return close.unionByName(sharing(open_places, 2, k)).unionByName(sharing(open_places, 1, k)).distinct()
+
+
 def seed_artist_ids(resolved_tracks: DataFrame, resolved_artists: DataFrame, tracks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Seed artists: resolved names plus everyone credited on a seed track."""
     credited = resolved_tracks.join(tracks.select("track_id", "artist_ids"), "track_id").select(
@@ -138,14 +165,7 @@ def generate_candidates(
     groups = grouped.groupBy("genre_set").agg(
         F.min("track_id").alias("first_track"), F.first("track_genres").alias("group_genres")
     )
-    by_genre = groups.select("genre_set", "first_track", F.explode("group_genres").alias("genre"))
-    first_per_genre = top_k(by_genre, [F.col("first_track").asc()], k, ("genre",))
-    seed_genres = seed_sets.select(*by, F.explode("seed_genres").alias("genre"))
-    single = seed_genres.join(first_per_genre.select("genre", "genre_set"), "genre").select(*by, "genre_set")
-    group_pairs = groups.select("genre_set", F.explode(genre_pairs("group_genres")).alias("pair"))
-    seed_pairs = seed_sets.select(*by, F.explode(genre_pairs(F.array_sort("seed_genres"))).alias("pair"))
-    double = seed_pairs.join(group_pairs, "pair").select(*by, "genre_set")
-    met = single.unionByName(double).distinct().join(groups, "genre_set")
+    met = genre_group_matches(seed_sets.select(*by, "seed_genres"), groups, by, k).join(groups, "genre_set")
     group_scores = _join_by(met, seed_sets.select(*by, "seed_genres"), by).select(
         *by, "genre_set", "first_track",
         F.size(F.array_intersect("group_genres", "seed_genres")).alias("score"),

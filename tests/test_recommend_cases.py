@@ -108,3 +108,14 @@ def test_profile_counts_only_known_tracks(spark):
     )
     rows = similarity.profile_tracks(h, 5, ("user_id",)).orderBy("rank").collect()
     assert [(r.track_id, r.play_count) for r in rows] == [("t1", 2), ("t2", 1)]
+
+
+def test_listeners_with_enough_close_groups_meet_no_others(spark):
+    close = [["g0", "g1", "g2", f"x{i:02d}"] for i in range(5)]
+    far = [["g0", f"y{i:03d}"] for i in range(200)]
+    groups = spark.createDataFrame(
+        [("-".join(g), f"t{i:03d}", g) for i, g in enumerate(far + close)], "genre_set string, first_track string, group_genres array<string>"
+    )
+    listeners = spark.createDataFrame([(1, ["g2", "g0", "g1"]), (2, ["g0"]), (3, [])], "user_id long, seed_genres array<string>")
+    met = {(r.user_id, r.genre_set) for r in candidates.genre_group_matches(listeners, groups, ("user_id",), 5).collect()}
+    assert met == {(1, "-".join(g)) for g in close} | {(2, "-".join(g)) for g in far[:5]}
