@@ -29,8 +29,15 @@ def _merges(path: str) -> str:
     return path.rstrip("/") + "._merges"
 
 
-def _switch(spark: SparkSession, path: str, run: str) -> None:
-    """Put a run's merged files in the place of those that they came from."""
+def new_run(path: str) -> str:
+    """A new folder for files that are to replace some of the history's."""
+    return f"{_merges(path)}/run={uuid.uuid4().hex}"
+
+
+def switch_files(spark: SparkSession, path: str, run: str) -> None:
+    """Put a run's files in the place of those that they came from. The run has the
+    new ones in ``merged`` and a table ``files`` with the ``play_date`` and ``name`` of
+    the old ones."""
     # File names only, a few bytes for each file that is moved.
     for row in spark.read.parquet(f"{run}/files").toLocalIterator():
         move(spark, f"{path}/play_date={row.play_date}/{row.name}", f"{run}/replaced/play_date={row.play_date}/{row.name}")
@@ -43,7 +50,7 @@ def finish_merges(spark: SparkSession, path: str) -> None:
     """Finish merges that stopped after their merged files were written."""
     runs = lambda mark: {found.removesuffix(mark) for found in matching(spark, f"{_merges(path)}/run=*{mark}")}
     for run in sorted(runs("/merged/_SUCCESS") - runs("/_DONE")):
-        _switch(spark, path.rstrip("/"), run)
+        switch_files(spark, path.rstrip("/"), run)
 
 
 def compact_history(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> int:
@@ -54,7 +61,7 @@ def compact_history(spark: SparkSession, path: str, target_bytes: int = TARGET_B
     finish_merges(spark, path)
     small, replaced = target_bytes // 2, 0
     while True:
-        run = f"{_merges(path)}/run={uuid.uuid4().hex}"
+        run = new_run(path)
         names = F.element_at(F.split("path", "/"), -1)
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).where(F.col("length") < small)
         files = files.select(F.regexp_extract("path", r"play_date=([0-9-]+)/", 1).cast("date").alias("play_date"), names.alias("name"), "length")
@@ -71,5 +78,5 @@ def compact_history(spark: SparkSession, path: str, target_bytes: int = TARGET_B
         rows = rows.where((F.col("_size") < small) & F.array_contains(dates, F.col("play_date"))).join(listed, ["play_date", "name"])
         part = F.pmod(F.xxhash64("user_id", "played_at"), F.col("parts"))
         rows.repartition("play_date", part).select(*schemas.HISTORY_COLUMNS).write.partitionBy("play_date").parquet(f"{run}/merged")
-        _switch(spark, path, run)
+        switch_files(spark, path, run)
         replaced += count
