@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.operators import candidates as candidate_ops
-from encore.operators import catalog, similarity
+from encore.operators import catalog, colistening, similarity
 from encore.operators.reports import count_top
 from encore.session import fresh_path
 from encore.sources import rankings, tables
@@ -205,6 +205,16 @@ def recommend_by_genre(spark: SparkSession, tables_dir: str, genres: Sequence[st
     return Recommender.from_tables(spark, tables_dir, genres=genres).ranking
 
 
+def recommend_from_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listener, 50 unheard catalog tracks that listeners with similar taste play."""
+    base = Recommender.from_tables(spark, tables_dir)
+    profiles = base.profile.select("user_id", "track_id")
+    names = base.tracks.select("track_id", "track_name")
+    known = colistening.neighbouring_tracks(profiles.join(names, "track_id", "left_semi"), N_PROFILE)
+    found = colistening.unheard_neighbours(profiles, base.history, known, N_CANDIDATES)
+    return found.join(names, "track_id").select("user_id", "rank", "track_id", "track_name", F.col("score").cast("double").alias("score"))
+
+
 GLOBAL_RANKING = T.StructType([f for f in schemas.RANKING.fields if f.name != "user_id"])
 
 
