@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from encore import schemas
 from encore.operators import candidates as candidate_ops
-from encore.operators import catalog, colistening, similarity
+from encore.operators import catalog, colistening, neighbours, similarity
 from encore.operators.reports import count_top
 from encore.session import fresh_path
 from encore.sources import rankings, tables
@@ -215,6 +216,14 @@ def recommend_from_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.join(names, "track_id").select("user_id", "rank", "track_id", "track_name", F.col("score").cast("double").alias("score"))
 
 
+def similar_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every catalog track with finite audio features, the ``k`` that sound closest to it."""
+    finite = [F.abs(c) < float("inf") for c in schemas.FEATURE_COLUMNS]  # NaN is above all numbers
+    features = track_features(spark, tables_dir).where(reduce(and_, finite)).join(tables.tracks(spark, tables_dir), "track_id", "left_semi")
+    found = neighbours.nearest_neighbours(features, "track_id", schemas.FEATURE_COLUMNS, k)
+    return found.withColumnRenamed("near_id", "similar_track_id")
+
+
 GLOBAL_RANKING = T.StructType([f for f in schemas.RANKING.fields if f.name != "user_id"])
 
 
