@@ -10,7 +10,7 @@ STEPS = [
     "track_features", "track_credits", "seed_tracks", "seed_artists", "resolve_track_ids",
     "resolve_artist_ids", "generate_candidates", "profile_tracks", "candidate_features",
     "pair_distances", "mean_distance", "recommend", "recommend_global", "recommend_by_genre", "read_recommendations",
-    "recommend_from_listeners",
+    "recommend_from_listeners", "similar_tracks",
 ]
 
 
