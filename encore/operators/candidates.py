@@ -17,14 +17,11 @@ meet listeners. All of it is exact:
   smallest id) can contribute.
 * Every other track scores through genres alone, so tracks with the same
   genre set score alike and are grouped the same way.
-* Genre groups are searched from high scores down. An index of genre triples
-  finds those that share three or more genres with a listener. A listener with
-  ``k`` of them needs no others. Only for the rest are groups with fewer
-  shared genres looked up.
-* A group sharing exactly two genres can only be among a listener's ``k`` best
-  if it is among the ``k`` groups with the smallest ids carrying that pair,
-  since all of those score at least as well. So each pair keeps only its ``k``
-  first groups, and so does each single genre.
+* Genre groups are compared with listeners inside tasks, some thousand
+  listeners with one block of groups at a time. Only the ``k`` best groups that
+  a block has for a listener leave the task. So no table holds the pairs of
+  listeners and groups that share a genre, whose number grows with the square
+  of the input.
 
 A track scored only through genres although it credits a seed artist gets
 too low a score, but then ``k`` better tracks outrank it either way, so the
@@ -35,12 +32,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.ranking import top_k
 
 GROUP_SEPARATOR = "\u001f"
+LISTENERS_AT_ONCE = 20_000
+GROUPS_AT_ONCE = 250_000
 
 
 def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -51,38 +53,74 @@ def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     return left.crossJoin(F.broadcast(right))
 
 
-def genre_sets(genres, size: int):
-    """Every set of ``size`` genres from a sorted list, each as one text value."""
-    if size == 1:
-        return genres
-    return F.flatten(F.transform(
-        genres,
-        lambda first, i: F.transform(
-            genre_sets(F.slice(genres, i + 2, F.size(genres)), size - 1), lambda rest: F.concat(first, F.lit(GROUP_SEPARATOR), rest)
-        ),
-    ))
+def _best_of_block(listeners: pa.Table, groups: pa.Table, by: Sequence[str], k: int) -> pa.Table:
+    """Each listener's ``k`` best groups among ``groups``, in no order."""
+    groups = groups.take(pc.sort_indices(groups, sort_keys=[("first_track", "ascending")], null_placement="at_start"))
+    carried, wanted = groups["group_genres"].combine_chunks(), listeners["seed_genres"].combine_chunks()
+    names = carried.flatten().dictionary_encode()
+    carriers = pc.list_parent_indices(carried).to_numpy()[np.argsort(names.indices.to_numpy(), kind="stable")]
+    sizes = np.bincount(names.indices.to_numpy(), minlength=len(names.dictionary))
+    # Frequent genres as one flag per group, which add up faster; the others as lists of groups.
+    genres = np.split(carriers, np.cumsum(sizes)[:-1]) if len(sizes) else []
+    frequent = sizes > len(groups) / 100
+    for i in np.flatnonzero(frequent):
+        flags = np.zeros(len(groups), np.uint8)
+        flags[genres[i]] = 1
+        genres[i] = flags
+
+    known = pc.index_in(wanted.flatten(), names.dictionary)
+    owners = pc.list_parent_indices(wanted).filter(known.is_valid()).to_numpy()
+    codes = known.drop_null().to_numpy()
+    ends = np.searchsorted(owners, np.arange(len(listeners) + 1))
+    score = np.zeros(len(groups), np.min_scalar_type(int(np.diff(ends).max(initial=0))))
+    rows, best, scores = [], [], []
+    for row in range(len(listeners)):
+        score[:] = 0
+        for code in codes[ends[row]:ends[row + 1]]:
+            if frequent[code]:
+                score += genres[code]
+            else:
+                score[genres[code]] += 1
+        places = k
+        for shared in range(int(score.max(initial=0)), 0, -1):
+            found = np.flatnonzero(score == shared)[:places]
+            rows.append(np.full(len(found), row))
+            best.append(found)
+            scores.append(np.full(len(found), shared))
+            places -= len(found)
+            if not places:
+                break
+    whole = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+    found = groups.select(["genre_set", "first_track"]).take(whole(best))
+    columns = {c: listeners[c].take(whole(rows)) for c in by} | {c: found[c] for c in found.column_names}
+    return pa.table(columns | {"score": pa.array(whole(scores), pa.int32())})
 
 
 def genre_group_matches(seed_sets: DataFrame, groups: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    """The (listener, ``genre_set``) pairs that hold each listener's ``k`` best
-    groups by number of shared genres, then ``first_track``.
+    """Each listener's ``k`` best groups by number of shared genres, as ``score``,
+    then ``first_track``. Groups that share none are left out.
 
-    ``seed_sets`` has each listener's ``seed_genres``; ``groups`` has the sorted
-    ``group_genres`` of each ``genre_set``.
+    ``seed_sets`` has each listener's distinct ``seed_genres``; ``groups`` has the
+    distinct ``group_genres`` and the ``first_track`` of each ``genre_set``.
     """
-
-    def sharing(seeds: DataFrame, size: int, first: int | None = None) -> DataFrame:
-        carried = groups.select("genre_set", "first_track", F.explode(genre_sets(F.col("group_genres"), size)).alias("shared"))
-        if first is not None:
-            carried = top_k(carried, [F.col("first_track").asc()], first, ("shared",))
-        wanted = seeds.select(*by, F.explode(genre_sets(F.array_sort("seed_genres"), size)).alias("shared"))
-        return wanted.join(carried.select("shared", "genre_set"), "shared").select(*by, "genre_set")
-
-    close = sharing(seed_sets, 3).distinct()
-    found = close.groupBy(*by).agg(F.count(F.lit(1)).alias("close_groups"))
-    counted = seed_sets.join(found, list(by), "left") if by else seed_sets.crossJoin(F.broadcast(found))
-    open_places = counted.where(F.coalesce("close_groups", F.lit(0)) < k)
-    return close.unionByName(sharing(open_places, 2, k)).unionByName(sharing(open_places, 1, k)).distinct()
+    blocks = lambda rows, size, name: F.broadcast(rows.agg(F.greatest(F.ceil(F.count(F.lit(1)) / size), F.lit(1)).cast("int").alias(name)))
+    listener_blocks = blocks(seed_sets, LISTENERS_AT_ONCE, "listener_blocks")
+    group_blocks = blocks(groups, GROUPS_AT_ONCE, "group_blocks")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    listener_block = F.pmod(F.xxhash64(*by), F.col("listener_blocks")).cast("int") if by else F.lit(0)
+    listeners = seed_sets.crossJoin(group_blocks).crossJoin(listener_blocks).select(
+        *by, "seed_genres", listener_block.alias("listener_block"), every("group_blocks").alias("group_block")
+    )
+    met = groups.crossJoin(group_blocks).crossJoin(listener_blocks).select(
+        "genre_set", "first_track", "group_genres",
+        every("listener_blocks").alias("listener_block"), F.pmod(F.xxhash64("genre_set"), F.col("group_blocks")).cast("int").alias("group_block"),
+    )
+    pair = ["listener_block", "group_block"]
+    fields = [f"`{c}` {seed_sets.schema[c].dataType.simpleString()}" for c in by]
+    found = listeners.groupBy(*pair).cogroup(met.groupBy(*pair)).applyInArrow(
+        lambda some, block: _best_of_block(some, block, by, k), ", ".join([*fields, "genre_set string, first_track string, score int"])
+    )
+    return top_k(found, [F.col("score").desc(), F.col("first_track").asc()], k, by)
 
 
 def seed_artist_ids(resolved_tracks: DataFrame, resolved_artists: DataFrame, tracks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -165,12 +203,7 @@ def generate_candidates(
     groups = grouped.groupBy("genre_set").agg(
         F.min("track_id").alias("first_track"), F.first("track_genres").alias("group_genres")
     )
-    met = genre_group_matches(seed_sets.select(*by, "seed_genres"), groups, by, k).join(groups, "genre_set")
-    group_scores = _join_by(met, seed_sets.select(*by, "seed_genres"), by).select(
-        *by, "genre_set", "first_track",
-        F.size(F.array_intersect("group_genres", "seed_genres")).alias("score"),
-    )
-    best_groups = top_k(group_scores, [F.col("score").desc(), F.col("first_track").asc()], k, by)
+    best_groups = genre_group_matches(seed_sets.select(*by, "seed_genres"), groups, by, k)
     genre_scored = best_groups.join(group_members.select("genre_set", "track_id"), "genre_set").select(
         *by, "track_id", "score"
     )

@@ -119,3 +119,19 @@ def test_listeners_with_enough_close_groups_meet_no_others(spark):
     listeners = spark.createDataFrame([(1, ["g2", "g0", "g1"]), (2, ["g0"]), (3, [])], "user_id long, seed_genres array<string>")
     met = {(r.user_id, r.genre_set) for r in candidates.genre_group_matches(listeners, groups, ("user_id",), 5).collect()}
     assert met == {(1, "-".join(g)) for g in close} | {(2, "-".join(g)) for g in far[:5]}
+
+
+def test_only_the_best_of_many_close_groups_are_paired(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "LISTENERS_AT_ONCE", 2)
+    monkeypatch.setattr(candidates, "GROUPS_AT_ONCE", 40)
+    rng = random.Random(11)
+    names = [f"g{i}" for i in range(9)]
+    groups = {f"t{i:03d}": ["g0", "g1", "g2", *rng.sample(names[3:], rng.randint(0, 4)), f"x{i}"] for i in range(150)}
+    listeners = {1: ["g0", "g1", "g2"], 2: names, 3: ["g7"], 4: ["none"], 5: [], 6: ["g3", "x9"]}
+    met = candidates.genre_group_matches(
+        spark.createDataFrame(list(listeners.items()), "user_id long, seed_genres array<string>"),
+        spark.createDataFrame([(f"s{t}", t, g) for t, g in groups.items()], "genre_set string, first_track string, group_genres array<string>"),
+        ("user_id",), 4,
+    )
+    best = lambda seeds: sorted((-len({*seeds} & {*g}), t) for t, g in groups.items() if {*seeds} & {*g})[:4]
+    assert sorted((r.user_id, -r.score, r.first_track) for r in met.collect()) == [(u, *b) for u, seeds in listeners.items() for b in best(seeds)]
