@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
-from encore.operators.neighbours import nearest_neighbours
+from encore.operators.neighbours import _cuts, _strip_of, nearest_neighbours
 
 
 @pytest.mark.parametrize("rows,strip", [(120, 7), (120, 2), (3, 50), (0, 5)])
@@ -24,3 +25,17 @@ def test_neighbours_match_brute_force(spark, rows, strip):
         for name, at in points.items()
     }
     assert found == expected
+
+
+def test_strips_are_short_in_the_widest_column():
+    rng = random.Random(5)
+    points = np.array([(rng.random(), 100 * rng.random()) for _ in range(1000)])
+    strips = _strip_of(points, _cuts(points, 50))
+    parts = [points[strips == strip] for strip in set(strips)]
+    assert max(map(len, parts)) <= 50
+    assert max(np.ptp(part[:, 1]) for part in parts) < 12
+
+
+def test_strips_of_few_values_end():
+    points = np.array([(0.0, float(i > 0)) for i in range(90)])
+    assert sorted(np.bincount(_strip_of(points, _cuts(points, 10)))) == [1, 89]
