@@ -278,13 +278,13 @@ def backfill_track_ids(
             F.coalesce("artist_id", "ids.artist_id").alias("artist_id"),
             "artist_name", "genres", "duration_seconds", "played_at_local", "play_date",
         )
-        updated.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(updates_path)
+        updated.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(updates_path, compression=history_io.COMPRESSION)
         staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
         # Only dates on which a play was matched change.
         dates = staged_updates.where(F.col("track_id").isNotNull()).select("play_date").distinct()
         untouched = stored.where(F.col("track_id").isNotNull()).select(*schemas.HISTORY_COLUMNS)
         new_partitions = staged_updates.unionByName(untouched).join(dates, "play_date", "left_semi")
-        new_partitions.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(partitions_path)
+        new_partitions.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(partitions_path, compression=history_io.COMPRESSION)
     history_io.replace_partitions(spark.read.schema(schemas.HISTORY).parquet(partitions_path), history_path)
     staged_updates = spark.read.schema(schemas.HISTORY).parquet(updates_path)
     return staged_updates.select("user_id", "played_at", "track_id", "artist_id")

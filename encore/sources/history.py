@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from encore import schemas
 from encore.sources.storage import path_exists
 
+COMPRESSION = "zstd"  # over a quarter less disk than Spark's default
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history at ``path`` with its declared schema."""
@@ -30,7 +32,7 @@ def init_history(spark: SparkSession, path: str) -> DataFrame:
 def append_history(rows: DataFrame, path: str) -> None:
     """Append history-shaped rows, one folder per play date. Rows are first
     rebalanced by date, so a date gets few files, and a large one several."""
-    rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(path)
+    rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "play_date").write.mode("append").partitionBy("play_date").parquet(path, compression=COMPRESSION)
 
 
 def replace_partitions(rows: DataFrame, path: str) -> None:
@@ -38,5 +40,5 @@ def replace_partitions(rows: DataFrame, path: str) -> None:
     (
         rows.select(*schemas.HISTORY_COLUMNS).hint("rebalance", "play_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("play_date").parquet(path)
+        .partitionBy("play_date").parquet(path, compression=COMPRESSION)
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from encore import schemas
@@ -163,3 +164,10 @@ def test_classification_and_marks(spark):
 
 def _ts(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+
+
+def test_history_files_are_small(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "history")
+    _stored(spark, path, [(1, "2024-12-04T10:00:00")])
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+    assert {pq.ParquetFile(name).metadata.row_group(0).column(0).compression for name in files} == {"ZSTD"}
