@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.sources.history import read_history
+from encore.sources.history import COMPRESSION, read_history
 from encore.sources.storage import create_marker, matching, move
 
 TARGET_BYTES = 128 << 20
@@ -77,6 +77,6 @@ def compact_history(spark: SparkSession, path: str, target_bytes: int = TARGET_B
         rows = read_history(spark, path).select(*schemas.HISTORY_COLUMNS, F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_size").alias("_size"))
         rows = rows.where((F.col("_size") < small) & F.array_contains(dates, F.col("play_date"))).join(listed, ["play_date", "name"])
         part = F.pmod(F.xxhash64("user_id", "played_at"), F.col("parts"))
-        rows.repartition("play_date", part).select(*schemas.HISTORY_COLUMNS).write.partitionBy("play_date").parquet(f"{run}/merged")
+        rows.repartition("play_date", part).select(*schemas.HISTORY_COLUMNS).write.partitionBy("play_date").parquet(f"{run}/merged", compression=COMPRESSION)
         switch_files(spark, path, run)
         replaced += count
