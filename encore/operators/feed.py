@@ -49,7 +49,7 @@ def as_feed_items(scanned: DataFrame, poll_time: str = "polled_at") -> DataFrame
 def rejected_items(items: DataFrame) -> DataFrame:
     """Items whose play time is missing or unparseable, with the reason."""
     text = F.col("played_at_text")
-    bad = items.where(parse_played_at(text).isNull())
+    bad = items.where(F.col("played_at").isNull() if "played_at" in items.columns else parse_played_at(text).isNull())
     return bad.select(
         "poll_id", "user_id", "item_pos",
         text.alias("played_at"),
@@ -57,11 +57,15 @@ def rejected_items(items: DataFrame) -> DataFrame:
     )
 
 
+def timed_items(items: DataFrame) -> DataFrame:
+    """Items with ``played_at`` (whole seconds) and its UTC ``play_date``, both
+    null if the play time is not valid."""
+    return items.withColumn("played_at", parse_played_at("played_at_text")).withColumn("play_date", utc_date("played_at"))
+
+
 def valid_plays(items: DataFrame) -> DataFrame:
-    """Items with a valid play time, adding ``played_at`` (whole seconds)
-    and its UTC ``play_date``."""
-    parsed = items.withColumn("played_at", parse_played_at("played_at_text"))
-    return parsed.where(F.col("played_at").isNotNull()).withColumn("play_date", utc_date("played_at"))
+    """Items with a valid play time, as ``timed_items`` gives them."""
+    return timed_items(items).where(F.col("played_at").isNotNull())
 
 
 FEED_ORDER = ("poll_time", "poll_id", "item_pos")

@@ -117,18 +117,20 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
     if late == "drop" and marks is None:
         marks = marks_for_batch(history, plays)
     if per_poll and late == "drop":
-        first = first_per_key(plays, key=("poll_id", "played_at"), order=("item_pos",))
         poll_newest = plays.groupBy("user_id", "poll_id", "poll_time").agg(F.max("played_at").alias("_poll_newest"))
         earlier = Window.partitionBy("user_id").orderBy("poll_time", "poll_id").rowsBetween(
             Window.unboundedPreceding, -1
         )
+        # One mark per poll, so that plays meet it once, and replays, which are
+        # most of a poll, are gone before the others are compared.
         earlier_marks = poll_newest.select(
-            "poll_id", F.max("_poll_newest").over(earlier).alias("_earlier_mark")
+            "user_id", "poll_id", F.max("_poll_newest").over(earlier).alias("_earlier_mark")
         )
-        candidates = first.join(earlier_marks, "poll_id").join(marks, "user_id", "left")
-        mark = F.greatest(F.col("_stored_mark"), F.col("_earlier_mark"))
-        candidates = candidates.where(mark.isNull() | (F.col("played_at") > mark))
-        candidates = candidates.drop("_stored_mark", "_earlier_mark")
+        poll_marks = earlier_marks.join(marks, "user_id", "left").select(
+            "poll_id", F.greatest("_stored_mark", "_earlier_mark").alias("_mark")
+        )
+        later = plays.join(poll_marks, "poll_id").where(F.col("_mark").isNull() | (F.col("played_at") > F.col("_mark")))
+        candidates = first_per_key(later.drop("_mark"), key=("poll_id", "played_at"), order=("item_pos",))
     else:
         candidates = first_per_key(plays, order=FEED_ORDER)
         if late == "drop":
@@ -144,6 +146,8 @@ def plays_to_add(plays: DataFrame, history: DataFrame, late: str = "drop", per_p
     return candidates.join(stored_keys, [*KEY, "play_date"], "left_anti")
 
 
-def not_stored(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Rows whose key is absent from the history (only the batch's dates are read)."""
-    return rows.join(history_on_batch_dates(history, rows).select(*KEY, "play_date"), [*KEY, "play_date"], "left_anti")
+def not_stored(rows: DataFrame, history: DataFrame, dated: DataFrame | None = None) -> DataFrame:
+    """Rows whose key is absent from the history (only the batch's dates are read).
+    ``dated`` has the same values of ``play_date``, if they can be had more cheaply
+    than from ``rows``, which are else computed once more for them."""
+    return rows.join(history_on_batch_dates(history, rows if dated is None else dated).select(*KEY, "play_date"), [*KEY, "play_date"], "left_anti")

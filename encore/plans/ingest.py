@@ -161,26 +161,27 @@ def load_items(
     finish_loads(spark, history_path, but=stage)
     resumed = is_committed(spark, added_path)
     if not resumed:
-        feed_ops.rejected_items(items).write.mode("overwrite").parquet(rejected_path)
+        # The batch's items are written once and read back, so the feed is
+        # scanned and exploded once however often the load uses them.
+        items_path = os.path.join(stage, f"items-{uuid.uuid4().hex}")
+        timed = feed_ops.timed_items(items)
+        timed.write.parquet(items_path, compression=history_io.COMPRESSION)
+        stored_items = spark.read.schema(timed.schema).parquet(items_path)
+        feed_ops.rejected_items(stored_items).write.mode("overwrite").parquet(rejected_path)
         if is_committed(spark, f"{stage}/deliveries"):
             rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path).select("poll_id", F.lit("invalid_items").alias("figure"))
             if rejected_bodies is not None:
                 rejected = rejected.union(rejected_bodies.select("poll_id", F.lit("rejected_bodies")))
             rejected.groupBy("poll_id", "figure").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{stage}/rejected")
-        # The batch's valid plays are written once and read back, so the
-        # feed is scanned and exploded once however often the load uses them.
-        plays_path = os.path.join(stage, f"plays-{uuid.uuid4().hex}")
-        valid = feed_ops.valid_plays(items)
-        valid.write.parquet(plays_path)
-        plays = spark.read.schema(valid.schema).parquet(plays_path)
+        plays = stored_items.where(F.col("played_at").isNotNull()).drop("played_at_text")
         stored = history_io.read_history(spark, history_path)
         marks = None
         if summaries.is_kept(spark, summaries.LISTENER_MARKS, history_path):
             known = summaries.read(spark, summaries.LISTENER_MARKS, history_path, only=plays)
             marks = known.select("user_id", F.col("latest_played_at").alias("_stored_mark"))
         to_add = feed_ops.flatten_plays(incremental.plays_to_add(plays, stored, late, per_poll, marks), artists)
-        to_add.select(*schemas.HISTORY_COLUMNS, "poll_id").write.mode("overwrite").parquet(added_path)
-        remove_own(spark, plays_path)
+        to_add.select(*schemas.HISTORY_COLUMNS, "poll_id").write.mode("overwrite").parquet(added_path, compression=history_io.COMPRESSION)
+        remove_own(spark, items_path)
 
     appended = append_staged(spark, history_path, stage, again=resumed)
     rejected = spark.read.schema(schemas.REJECTED_ITEMS).parquet(rejected_path)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from encore import schemas
+from encore.operators import feed as feed_ops
 from encore.operators import incremental
 from encore.plans import ingest
 from encore.sources import history as history_io
@@ -166,6 +167,20 @@ def _ts(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def test_a_load_computes_its_items_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    polls = [(1, 1, datetime(2024, 12, 5, tzinfo=timezone.utc), [_item("2024-12-04T10:00:00Z"), _item("2024-12-04T11:00:00Z"), _item("yesterday")])]
+    items = feed_ops.as_feed_items(feed_ops.scan_play_feed(_feed(spark, polls)))
+    result = ingest.load_items(spark, items.withColumn("played_at_text", counted("played_at_text")), _artists(spark), os.path.join(scratch_dir, "history"))
+    assert (result.rows_added, result.invalid_items, read.value) == (2, 1, 3)
+
+
 def test_history_files_are_small(spark, scratch_dir):
     path = os.path.join(scratch_dir, "history")
     _stored(spark, path, [(1, "2024-12-04T10:00:00")])
