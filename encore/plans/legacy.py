@@ -9,6 +9,7 @@ a stop, and keeps the history's summaries current.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from encore.functions.time import DEFAULT_ZONE, parse_wall_text, utc_date
 from encore.operators import catalog, incremental
 from encore.plans import ingest
 from encore.sources import history as history_io
-from encore.sources.storage import is_committed
+from encore.sources.storage import is_committed, remove_own
 
 COLUMNS = ("user_id", "track_name", "artist_name", "genres", "duration_seconds", "played_at_local")
 
@@ -50,14 +51,19 @@ def import_plays(spark: SparkSession, plays: DataFrame, tracks: DataFrame, artis
 
     resumed = is_committed(spark, f"{stage}/added")
     if not resumed:
-        timed = old.withColumn("played_at", parse_wall_text("played_at_local", zone))
+        # Reading wall times is most of the work, so it is done once and stored.
+        timed_path = f"{stage}/timed-{uuid.uuid4().hex}"
+        timed = old.withColumn("played_at", parse_wall_text("played_at_local", zone)).withColumn("play_date", utc_date("played_at"))
+        timed.write.parquet(timed_path, compression=history_io.COMPRESSION)
+        timed = spark.read.schema(timed.schema).parquet(timed_path)
         timed.where("played_at is null").select(*COLUMNS).write.mode("overwrite").parquet(f"{stage}/unreadable")
         rest = [c for c in COLUMNS if c != "user_id"]
         first = timed.where("played_at is not null").groupBy("user_id", "played_at").agg(F.min(F.struct(*rest)).alias("play")).select("user_id", "played_at", "play.*")
         named = first.join(catalog.ids_by_title(tracks, artists), ["track_name", "artist_name"], "left")
         shaped = named.select("*", "ids.track_id", "ids.artist_id", utc_date("played_at").alias("play_date")).select(*schemas.HISTORY_COLUMNS)
-        new = incremental.not_stored(shaped, history_io.read_history(spark, history_path))
-        new.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{stage}/added")
+        new = incremental.not_stored(shaped, history_io.read_history(spark, history_path), timed.where("played_at is not null"))
+        new.select(*schemas.HISTORY_COLUMNS).write.mode("overwrite").parquet(f"{stage}/added", compression=history_io.COMPRESSION)
+        remove_own(spark, timed_path)
     appended = ingest.append_staged(spark, history_path, stage, again=resumed)
     rejected = spark.read.schema(old.schema).parquet(f"{stage}/unreadable")
     return ImportResult(spark.read.schema(schemas.HISTORY).parquet(f"{stage}/added"), rejected, appended.count(), rejected.count())

@@ -48,3 +48,19 @@ def test_import_adds_each_play_once(spark, scratch_dir):
     assert [(r.track_id, r.artist_id) for r in stored if r.user_id == 8] == [(None, None)]
     assert legacy.import_plays(spark, old, tracks, artists, path).rows_added == 0
     assert legacy.import_plays(spark, old.limit(3), tracks, artists, path).rows_added == 0
+
+
+def test_import_reads_the_old_table_twice(spark, scratch_dir):
+    """Once to name the load, once to restore the times."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    texts = [text for text in TIMES if text]
+    old = spark.createDataFrame([(n, "Home", "X", "pop", 9, text) for n, text in enumerate(texts)], "user_id long, track_name string, artist_name string, genres string, duration_seconds long, played_at_local string")
+    tracks, artists = spark.createDataFrame([], schemas.TRACKS), spark.createDataFrame([], schemas.ARTISTS)
+    legacy.import_plays(spark, old.withColumn("played_at_local", counted("played_at_local")), tracks, artists, os.path.join(scratch_dir, "history"))
+    assert read.value == 2 * len(texts)
