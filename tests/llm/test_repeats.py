@@ -87,3 +87,15 @@ def test_long_sets_right_at_the_limit(spark):
     rows = [(1, text("a", 40_000)), (2, text("a", 34_000)), (3, text("b", 40_000)), (4, text("b", 33_999)), (5, text("c", 2_000)), (6, text("c", 1_700)), (7, text("d", 2_000)), (8, text("d", 1_699))]
     found = near_copies.components(spark.createDataFrame(rows, "doc_id long, text string"), percent=85, shingle=4)
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8}
+
+
+def test_a_pair_that_shares_many_shingles_meets_only_a_few_times(spark):
+    """Three documents in components of their own; each pair shares hundreds of
+    shingles, or just one."""
+    holds = {1: [*range(0, 600), 5_000], 2: [n for n in range(0, 600) if n % 7], 3: [5_000]}
+    buckets = spark.createDataFrame([(doc, n, doc) for doc, held in holds.items() for n in held], "doc long, shingle long, component long")
+    parities = ", ".join(f"0L as {p}" for p in near_copies.PARITY)
+    sketches = spark.range(1, 4).selectExpr("id as doc", "600L as size", *parities.split(", "), "cast(null as array<long>) as long_sketch")
+    pairs = [tuple(sorted(row)) for row in near_copies._open_pairs(buckets, sketches, 80).collect()]
+    assert set(pairs) == {(1, 2), (1, 3)}
+    assert len(pairs) < 5
