@@ -47,9 +47,13 @@ GROUPS_AT_ONCE = 250_000
 
 def _join_by(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join on the listener columns; with no listener columns the right side
-    is the single row of the one listener and is broadcast."""
+    is the single row of the one listener and is broadcast.
+
+    Rows without a partner stay, with nulls. An inner join would filter null
+    listeners out of what both sides are made from; the seeds would then differ
+    from those that other steps use, and Spark would compute them twice."""
     if by:
-        return left.join(right, list(by))
+        return left.join(right, list(by), "full")
     return left.crossJoin(F.broadcast(right))
 
 
@@ -103,17 +107,14 @@ def genre_group_matches(seed_sets: DataFrame, groups: DataFrame, by: Sequence[st
     ``seed_sets`` has each listener's distinct ``seed_genres``; ``groups`` has the
     distinct ``group_genres`` and the ``first_track`` of each ``genre_set``.
     """
-    blocks = lambda rows, size, name: F.broadcast(rows.agg(F.greatest(F.ceil(F.count(F.lit(1)) / size), F.lit(1)).cast("int").alias(name)))
-    listener_blocks = blocks(seed_sets, LISTENERS_AT_ONCE, "listener_blocks")
-    group_blocks = blocks(groups, GROUPS_AT_ONCE, "group_blocks")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    listener_block = F.pmod(F.xxhash64(*by), F.col("listener_blocks")).cast("int") if by else F.lit(0)
-    listeners = seed_sets.crossJoin(group_blocks).crossJoin(listener_blocks).select(
-        *by, "seed_genres", listener_block.alias("listener_block"), every("group_blocks").alias("group_block")
-    )
-    met = groups.crossJoin(group_blocks).crossJoin(listener_blocks).select(
+    blocks = lambda rows, size: rows.select(F.greatest(F.ceil(F.count(F.lit(1)) / size), F.lit(1)).cast("int")).scalar()
+    listener_blocks, group_blocks = blocks(seed_sets, LISTENERS_AT_ONCE), blocks(groups, GROUPS_AT_ONCE)
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    listener_block = F.pmod(F.xxhash64(*by), listener_blocks).cast("int") if by else F.lit(0)
+    listeners = seed_sets.select(*by, "seed_genres", listener_block.alias("listener_block"), every(group_blocks).alias("group_block"))
+    met = groups.select(
         "genre_set", "first_track", "group_genres",
-        every("listener_blocks").alias("listener_block"), F.pmod(F.xxhash64("genre_set"), F.col("group_blocks")).cast("int").alias("group_block"),
+        every(listener_blocks).alias("listener_block"), F.pmod(F.xxhash64("genre_set"), group_blocks).cast("int").alias("group_block"),
     )
     pair = ["listener_block", "group_block"]
     fields = [f"`{c}` {seed_sets.schema[c].dataType.simpleString()}" for c in by]

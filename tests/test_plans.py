@@ -4,9 +4,12 @@ result on that listener's plays."""
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
+from encore import schemas
+from encore.operators import candidates
 from encore.operators import reports as report_ops
 from encore.plans import recommend, reports
 
@@ -67,3 +70,20 @@ def test_recommender_pairs_only_on_keys(spark, sf001):
     for df in (recommender.candidates, recommender.ranking):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_recommender_reads_plays_alike_for_all_uses_of_the_seeds(spark, sf001):
+    """Spark computes seeds once only if every step that uses them reads the same rows."""
+    plan = _plan(recommend.Recommender.from_tables(spark, sf001).ranking)
+    for column in ("artist_name", "track_name"):
+        scans = re.findall(rf"PushedFilters: (\[[^]]*\]), ReadSchema: struct<user_id:bigint,{column}:string>", plan)
+        assert len(scans) > 1 and len(set(scans)) == 1
+
+
+def test_listeners_whose_seeds_no_track_credits_get_candidates_by_genre(spark):
+    tracks = spark.createDataFrame([("t1", "A", ["a1"], 1), ("t2", "B", ["a2"], 1)], schemas.TRACKS)
+    artists = spark.createDataFrame([("a1", "X", ["pop"]), ("a2", "Y", []), ("a3", "Z", ["pop"])], schemas.ARTISTS)
+    none = spark.createDataFrame([], "user_id long, track_name string, track_id string")
+    named = spark.createDataFrame([(1, "Z", "a3"), (2, "X", "a1")], "user_id long, artist_name string, artist_id string")
+    found = candidates.generate_candidates(none, named, tracks, artists, ("user_id",), 1)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "t1", 1), (2, 1, "t1", 2)]
